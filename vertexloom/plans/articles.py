@@ -94,39 +94,51 @@ def dump_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline counts: lines, accepted, rejected, titles, null and malformed bodies, links."""
+    """Headline counts: lines, accepted, rejected, titles, null and malformed bodies, links.
+
+    Each figure is one distributed aggregate; malformed bodies are found by
+    parsing each distinct non-null body once, and links are counted over the
+    kept articles.
+    """
+    from vertexloom.functions.links import extract_links
+
     lines = dump_lines(spark, folder)
     parsed = dump.parse_lines(lines)
     accepted = dump.accepted_articles(lines)
-    # Malformed bodies of all accepted lines: parse each distinct body once.
-    bodies = (
-        accepted.where(F.col("body").isNotNull())
-        .groupBy("body")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    from vertexloom.functions.links import extract_links
-
-    malformed = bodies.select(
-        F.sum(F.when(extract_links(F.col("body")).getField("malformed"), F.col("n")).otherwise(0))
-        .cast("bigint")
-        .alias("malformed")
-    )
     line_counts = parsed.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("accepted").cast("bigint").alias("accepted"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected"),
-    )
-    titles = accepted.agg(
+    ).collect()[0]
+    title_counts = accepted.agg(
         F.count_distinct("title").alias("titles"),
         F.count_if(F.col("body").isNull()).cast("bigint").alias("null_bodies"),
+    ).collect()[0]
+    malformed = (
+        accepted.where(F.col("body").isNotNull())
+        .groupBy("body")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(F.when(extract_links(F.col("body")).getField("malformed"), F.col("n"))).alias("m"))
+        .collect()[0]["m"]
     )
-    kept = dump.article_links(dump.kept_articles(lines))
-    links = kept.agg(F.coalesce(F.sum(F.size("links")), F.lit(0)).cast("bigint").alias("links"))
-    return (
-        line_counts.crossJoin(titles)
-        .crossJoin(malformed.select(F.coalesce("malformed", F.lit(0)).cast("bigint").alias("malformed")))
-        .crossJoin(links)
-        .select("lines", "accepted", "rejected", "titles", "null_bodies", "malformed", "links")
+    links = (
+        dump.article_links(dump.kept_articles(lines))
+        .agg(F.sum(F.size("links")).alias("links"))
+        .collect()[0]["links"]
+    )
+    row = (
+        line_counts["lines"],
+        line_counts["accepted"],
+        line_counts["rejected"],
+        title_counts["titles"],
+        title_counts["null_bodies"],
+        malformed or 0,
+        links or 0,
+    )
+    return spark.createDataFrame(
+        [row],
+        "lines bigint, accepted bigint, rejected bigint, titles bigint, "
+        "null_bodies bigint, malformed bigint, links bigint",
     )
 
 
@@ -409,22 +421,15 @@ def rank_mass_summary(spark: SparkSession, folder: str) -> DataFrame:
     graph = link_graph_of(dump_lines(spark, folder))
     ranks = rank_articles(graph).vertices
     titles = graph.articles.select(F.col("title").alias("dst"))
-    lost = graph.edges.join(titles, "dst", "left_anti").agg(F.count(F.lit(1)).alias("lost_links"))
+    lost = graph.edges.join(titles, "dst", "left_anti").count()
     shape = graph.articles.agg(
         F.count(F.lit(1)).alias("vertices"),
         F.count_if(F.size("links") == 0).cast("bigint").alias("linkless"),
-    )
-    total = ranks.agg(F.sum("rank").alias("total_rank"))
-    return (
-        shape.crossJoin(total)
-        .crossJoin(lost)
-        .select(
-            F.lit(graph.n_lines).cast("bigint").alias("n_lines"),
-            "vertices",
-            "total_rank",
-            "linkless",
-            "lost_links",
-        )
+    ).collect()[0]
+    total = ranks.agg(F.sum("rank").alias("t")).collect()[0]["t"]
+    return spark.createDataFrame(
+        [(graph.n_lines, shape["vertices"], total, shape["linkless"], lost)],
+        "n_lines bigint, vertices bigint, total_rank double, linkless bigint, lost_links bigint",
     )
 
 
@@ -485,10 +490,11 @@ def rank_near_hub(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct link texts (HyperLogLog++, ~1% error) and exact kept titles."""
+    """Estimated distinct link texts (HyperLogLog++, ~1% relative error) and exact kept titles."""
     articles = link_graph_of(dump_lines(spark, folder)).articles
-    targets = articles.select(F.explode("links").alias("t")).agg(
-        F.approx_count_distinct("t", rsd=0.01).cast("bigint").alias("targets")
+    kept = articles.count()
+    return (
+        articles.select(F.explode("links").alias("t"))
+        .agg(F.approx_count_distinct("t", rsd=0.01).cast("bigint").alias("targets"))
+        .select("targets", F.lit(kept).cast("bigint").alias("articles"))
     )
-    count = articles.agg(F.count(F.lit(1)).alias("articles"))
-    return targets.crossJoin(count)
