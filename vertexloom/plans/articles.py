@@ -498,3 +498,32 @@ def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.approx_count_distinct("t", rsd=0.01).cast("bigint").alias("targets"))
         .select("targets", F.lit(kept).cast("bigint").alias("articles"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Line rules restated over the ``dump_lines`` table for the queries that need
+# no XML parsing; the tests run them in DuckDB and compare.
+
+DUMP_SPLIT_SQL = r"""
+WITH split AS (
+  SELECT line,
+         CASE WHEN line = '' THEN 1
+              WHEN rtrim(line, chr(9)) = '' THEN 0
+              ELSE len(string_split(rtrim(line, chr(9)), chr(9))) END AS fields,
+         string_split(rtrim(line, chr(9)), chr(9)) AS parts
+  FROM dump_lines),
+acc AS (SELECT line, parts[2] AS title FROM split WHERE fields >= 4)
+"""
+
+DUMP_REJECTED_LINES_SQL = DUMP_SPLIT_SQL + (
+    "SELECT line, CAST(fields AS INTEGER) AS fields FROM split WHERE fields < 4"
+)
+
+ARTICLE_DEDUP_SQL = DUMP_SPLIT_SQL + (
+    "SELECT title, min(line) AS line, count(*) AS copies FROM acc GROUP BY title"
+)
+
+DUPLICATE_TITLES_SQL = DUMP_SPLIT_SQL + """
+SELECT title, count(*) AS copies, count(DISTINCT line) AS versions
+FROM acc GROUP BY title HAVING count(*) >= 2
+"""

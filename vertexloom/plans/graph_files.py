@@ -209,3 +209,72 @@ def hop_counts(spark: SparkSession, folder: str) -> DataFrame:
         graph.vertices.select("id"), graph.edge_lines, graph.starts.select("id"), validate=False
     )
     return result.vertices.select("id", F.col("dist").alias("hops"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement restates one query over the ``graph_lines`` table; the tests
+# run them in DuckDB and compare with the Spark results.
+
+GRAPH_RECORDS_SQL = r"""
+WITH split AS (
+  SELECT line,
+         regexp_full_match(line, '[ \t\n\x0b\f\r]*') AS is_blank,
+         regexp_matches(line, '^[ \t\n\x0b\f\r]*#') AS is_comment,
+         string_split(rtrim(line, chr(9)), chr(9)) AS parts
+  FROM graph_lines),
+typed AS (
+  SELECT line, is_blank, is_comment, parts, len(parts) AS n,
+         CASE len(parts) WHEN 3 THEN parts[3] WHEN 2 THEN parts[2] END AS raw_value
+  FROM split),
+rec AS (
+  SELECT line, parts, n, raw_value,
+         CASE WHEN regexp_full_match(raw_value, '[+-]?[0-9]+') THEN TRY_CAST(raw_value AS BIGINT) END AS value,
+         CASE
+           WHEN is_blank THEN 'blank'
+           WHEN is_comment THEN 'comment'
+           WHEN raw_value IS NOT NULL
+                AND (NOT regexp_full_match(raw_value, '[+-]?[0-9]+') OR TRY_CAST(raw_value AS BIGINT) IS NULL)
+             THEN 'rejected'
+           WHEN n = 3 THEN 'edge'
+           WHEN n = 2 THEN 'start'
+           WHEN n = 1 THEN 'vertex'
+           ELSE 'wide'
+         END AS kind
+  FROM typed),
+decl AS (SELECT parts[1] AS id FROM rec WHERE kind IN ('edge', 'start', 'vertex', 'wide')),
+edges AS (SELECT parts[1] AS src, parts[2] AS dst, value AS weight FROM rec WHERE kind = 'edge'),
+starts AS (SELECT parts[1] AS id, value FROM rec WHERE kind = 'start')
+"""
+
+GRAPH_LINE_KINDS_SQL = GRAPH_RECORDS_SQL + "SELECT kind, count(*) AS lines FROM rec GROUP BY kind"
+
+GRAPH_FILE_VERTICES_SQL = GRAPH_RECORDS_SQL + "SELECT id, count(*) AS lines FROM decl GROUP BY id"
+
+GRAPH_FILE_EDGES_SQL = GRAPH_RECORDS_SQL + """
+SELECT e.src, e.dst, e.weight, count(*) AS copies,
+       e.dst IN (SELECT id FROM decl) AS dst_declared
+FROM edges e GROUP BY e.src, e.dst, e.weight
+"""
+
+GRAPH_FILE_STARTS_SQL = GRAPH_RECORDS_SQL + (
+    "SELECT id, min(value) AS start, count(*) AS lines FROM starts GROUP BY id"
+)
+
+GRAPH_REJECTED_LINES_SQL = GRAPH_RECORDS_SQL + (
+    "SELECT line, raw_value AS bad_value FROM rec WHERE kind = 'rejected'"
+)
+
+GRAPH_COUNTS_SQL = GRAPH_RECORDS_SQL + """
+SELECT (SELECT count(DISTINCT id) FROM decl) AS vertices,
+       (SELECT count(*) FROM edges) AS edges,
+       (SELECT count(*) FROM starts) AS starts,
+       (SELECT count(*) FROM rec WHERE kind = 'rejected') AS rejected,
+       (SELECT count(*) FROM edges WHERE dst NOT IN (SELECT id FROM decl)) AS dangling_edges
+"""
+
+GRAPH_FILE_LOAD_SQL = GRAPH_RECORDS_SQL + """
+SELECT d.id,
+       (SELECT count(*) FROM edges e WHERE e.src = d.id) AS out_edges,
+       (SELECT min(value) FROM starts s WHERE s.id = d.id) AS start
+FROM (SELECT DISTINCT id FROM decl) d
+"""

@@ -425,3 +425,123 @@ def write_graph_file(lines: DataFrame, out_dir: str) -> None:
     """Write graph-file lines as one text folder, no header."""
     lines.write.text(out_dir)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement restates one query over link_nodes / link_arcs /
+# source_nodes; the tests run them in DuckDB and compare.
+
+MESSAGE_DELIVERY_SQL = """
+SELECT n.node_id, CAST(coalesce(m.s, 0) AS BIGINT) AS inbox, m.c IS NOT NULL AS has_mail
+FROM link_nodes n
+LEFT JOIN (SELECT dst_id, sum(weight) AS s, count(*) AS c FROM link_arcs
+           WHERE dst_id IS NOT NULL AND weight IS NOT NULL GROUP BY dst_id) m ON m.dst_id = n.node_id
+"""
+
+MIN_INBOUND_WEIGHT_SQL = """
+SELECT n.node_id, m.w AS min_weight
+FROM link_nodes n
+LEFT JOIN (SELECT dst_id, min(weight) AS w FROM link_arcs
+           WHERE dst_id IS NOT NULL AND weight IS NOT NULL GROUP BY dst_id) m ON m.dst_id = n.node_id
+"""
+
+ARC_OUT_DEGREES_SQL = """
+SELECT n.node_id, coalesce(o.d, 0) AS out_degree, coalesce(o.t, 0) AS distinct_targets
+FROM link_nodes n
+LEFT JOIN (SELECT src_id, count(*) AS d, count(DISTINCT dst_id) AS t FROM link_arcs
+           WHERE dst_id IS NOT NULL GROUP BY src_id) o ON o.src_id = n.node_id
+"""
+
+ASYMMETRIC_GROUP_SQL = """
+SELECT coalesce(n.node_id, m.dst_id) AS key, n.title, n.node_id IS NOT NULL AS has_entity,
+       CAST(coalesce(m.total, 0) AS BIGINT) AS total, coalesce(m.c, 0) AS messages
+FROM link_nodes n
+FULL OUTER JOIN (SELECT dst_id, sum(coalesce(weight, 0)) AS total, count(*) AS c FROM link_arcs
+                 WHERE dst_id IS NOT NULL GROUP BY dst_id) m ON m.dst_id = n.node_id
+"""
+
+VERTEX_MESSAGE_UNION_SQL = """
+SELECT node_id AS key, 'vertex' AS kind, CAST(NULL AS BIGINT) AS value FROM link_nodes
+UNION ALL
+SELECT dst_id AS key, 'message' AS kind, weight AS value FROM link_arcs WHERE dst_id IS NOT NULL
+"""
+
+ARC_CHECKS_SQL = """
+SELECT coalesce(bool_or(dst_id = src_id), false) AS any_self_loop,
+       coalesce(bool_and(coalesce(weight >= 0, false)), true) AS all_weights_valid,
+       coalesce(bool_or(seen_at > TIMESTAMPTZ '2012-01-01 00:00:00+00'), false) AS any_future
+FROM link_arcs
+"""
+
+ARC_TABLE_CLEAN_SQL = """
+SELECT src_id, dst_id, count(*) AS arcs, min(weight) AS min_weight,
+       min(seen_at) AS first_seen, max(seen_at) AS last_seen
+FROM link_arcs WHERE dst_id IS NOT NULL GROUP BY src_id, dst_id
+"""
+
+RECIPROCAL_LINKS_SQL = """
+WITH p AS (SELECT src_id, dst_id, count(*) AS n FROM link_arcs
+           WHERE dst_id IS NOT NULL AND src_id <> dst_id GROUP BY src_id, dst_id)
+SELECT x.src_id AS a, x.dst_id AS b, x.n AS a_to_b, y.n AS b_to_a
+FROM p x JOIN p y ON x.src_id = y.dst_id AND x.dst_id = y.src_id
+WHERE x.src_id < x.dst_id
+"""
+
+TOP_LINKED_NODES_SQL = """
+WITH d AS (
+  SELECT n.node_id, n.title, coalesce(c.k, 0) AS in_degree
+  FROM link_nodes n
+  LEFT JOIN (SELECT dst_id, count(*) AS k FROM link_arcs WHERE dst_id IS NOT NULL GROUP BY dst_id) c
+    ON c.dst_id = n.node_id)
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, node_id) AS INTEGER) AS position,
+       node_id, title, in_degree
+FROM d ORDER BY in_degree DESC, node_id LIMIT 20
+"""
+
+DAILY_LINK_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', seen_at) AS DATE) AS day, count(*) AS arcs,
+       count(DISTINCT src_id) AS sources, count(*) FILTER (WHERE dst_id IS NULL) AS null_targets
+FROM link_arcs GROUP BY 1
+"""
+
+LINK_GRAPH_SOURCE_DISTANCES_SQL = """
+WITH RECURSIVE
+v AS (SELECT node_id AS id FROM link_nodes),
+e AS (SELECT src_id AS src, dst_id AS dst, weight FROM link_arcs
+      WHERE dst_id IS NOT NULL AND weight IS NOT NULL),
+s AS (SELECT node_id AS id, min(start_dist) AS d FROM source_nodes
+      WHERE node_id IN (SELECT id FROM v) GROUP BY node_id),
+p(id, dist) USING KEY (id) AS (
+  SELECT id, d FROM s
+  UNION ALL
+  SELECT e.dst, min(p.dist + e.weight)
+  FROM p JOIN e ON e.src = p.id JOIN v ON v.id = e.dst
+  LEFT JOIN recurring.p old ON old.id = e.dst
+  WHERE old.dist IS NULL OR p.dist + e.weight < old.dist
+  GROUP BY e.dst)
+SELECT v.id AS node_id, p.dist FROM v LEFT JOIN p USING (id)
+"""
+
+WEAKLY_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE
+v AS (SELECT node_id AS id FROM link_nodes),
+e AS (SELECT src_id AS a, dst_id AS b FROM link_arcs
+      WHERE dst_id IN (SELECT id FROM v) AND src_id IN (SELECT id FROM v)),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+c(id, comp) USING KEY (id) AS (
+  SELECT id, id FROM v
+  UNION ALL
+  SELECT u.b, min(c.comp)
+  FROM c JOIN u ON u.a = c.id
+  JOIN recurring.c old ON old.id = u.b
+  WHERE c.comp < old.comp
+  GROUP BY u.b)
+SELECT id AS node_id, comp AS component FROM c
+"""
+
+GRAPH_FILE_EXPORT_SQL = """
+SELECT concat_ws(chr(9), CAST(src_id AS VARCHAR), CAST(dst_id AS VARCHAR), CAST(weight AS VARCHAR)) AS line
+FROM link_arcs WHERE dst_id IS NOT NULL AND weight IS NOT NULL
+UNION ALL SELECT CAST(node_id AS VARCHAR) FROM link_nodes
+UNION ALL SELECT concat_ws(chr(9), CAST(node_id AS VARCHAR), CAST(start_dist AS VARCHAR)) FROM source_nodes
+"""
