@@ -21,17 +21,18 @@ NULL_BODY = "\\N"
 # is not a number.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# Java's \s: the white space a blank or comment line may hold.
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*\z"
-COMMENT_PATTERN = r"^[ \t\n\x0B\f\r]*#"
+# The white space a blank or comment line may hold (Java's \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def split_fields(line: Column) -> Column:
     """Split on tabs and drop trailing empty fields.
 
     An empty line is one empty field; a line of tabs only has no fields.
+    Only plain trims and a single-character split are used (no regular
+    expression), so the expression stays cheap wherever Catalyst inlines it.
     """
-    trimmed = F.regexp_replace(line, r"\t+\z", "")
+    trimmed = F.rtrim(line, F.lit("\t"))
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
@@ -39,6 +40,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def is_blank(line: Column) -> Column:
+    """Empty or white space only."""
+    return F.trim(line, F.lit(WHITE_SPACE)) == F.lit("")
+
+
+def is_comment(line: Column) -> Column:
+    """Optional white space, then ``#``."""
+    return F.startswith(F.ltrim(line, F.lit(WHITE_SPACE)), F.lit("#"))
+
+
 def field(fields: Column, index: int) -> Column:
     """Zero-based field, null when the record is shorter."""
     return F.get(fields, index)

@@ -202,7 +202,8 @@ def prepare_edges(
     """
     attributes = [c for c in edges.columns if c not in ("src", "dst", COPIES)]
     copies = F.col(COPIES) if COPIES in edges.columns else F.lit(1).cast("bigint")
-    collapsed = edges.groupBy("src", "dst", *attributes).agg(F.sum(copies).alias(COPIES))
+    # Kept for the two writes below, then released.
+    collapsed = edges.groupBy("src", "dst", *attributes).agg(F.sum(copies).alias(COPIES)).persist()
     degrees = collapsed.groupBy("src").agg(
         F.sum(COPIES).alias(DEG),
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(edge_chunk))).cast("int").alias(SALTS),
@@ -222,8 +223,9 @@ def prepare_edges(
     cols = ["src", SALT, "dst", *attributes, COPIES] + ([PAGE] if paged is not None else [])
     table = salted.select(*cols).repartition(num_partitions, "src", SALT)
     if store is not None:
-        table = store.save(table, "edges", num_partitions, ["src", SALT])
         degrees = store.save(degrees, "degrees", num_partitions, ["src"])
+        table = store.save(table, "edges", num_partitions, ["src", SALT])
+        collapsed.unpersist()
     return PreparedEdges(table=table, degrees=degrees, attributes=attributes)
 
 

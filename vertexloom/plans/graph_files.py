@@ -156,7 +156,7 @@ def distances_of(
     max_steps: int | None = None,
 ) -> ss.RunResult:
     """Least distances of a graph file from its start lines."""
-    graph = gf.graph_file(lines)
+    graph = gf.graph_file(lines, store=True)
     return distances.shortest_distances(
         graph.vertices.select("id"),
         graph.edge_lines,
@@ -204,7 +204,7 @@ def distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def hop_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest edges from any start id to each declared vertex: ``id, hops``."""
-    graph = gf.graph_file(graph_lines(spark, folder))
+    graph = gf.graph_file(graph_lines(spark, folder), store=True)
     result = distances.hop_counts(
         graph.vertices.select("id"), graph.edge_lines, graph.starts.select("id"), validate=False
     )

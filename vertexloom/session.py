@@ -58,3 +58,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for shuffles the library controls: the session's shuffle setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer partitions than cores.
+
+    A small input stored as one file and row group is read by one task; row
+    work on it (regexes, XML parsing) would then run on a single core.  A
+    round-robin repartition fixes that.  Large inputs already have many
+    partitions and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.functions.links import extract_links
 from vertexloom.functions.text import decode_body, field, split_fields
+from vertexloom.session import spread
 
 MIN_FIELDS = 4
 MODIFIED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -34,8 +35,9 @@ def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split every line: ``line, fields (int), accepted, page_id, title, modified_text, raw_body``."""
-    parts = split_fields(F.col("line"))
-    return lines.select(
+    split = spread(lines).select("line", split_fields(F.col("line")).alias("_parts"))
+    parts = F.col("_parts")
+    return split.select(
         "line",
         F.size(parts).cast("int").alias("fields"),
         (F.size(parts) >= MIN_FIELDS).alias("accepted"),

@@ -22,13 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexloom.functions.text import (
-    BLANK_PATTERN,
-    COMMENT_PATTERN,
-    field,
-    parse_int64,
-    split_fields,
-)
+from vertexloom.functions.text import field, is_blank, is_comment, parse_int64, split_fields
+from vertexloom.session import checkpoint_dir, spread
 
 KINDS = ("blank", "comment", "edge", "start", "vertex", "wide", "rejected")
 
@@ -50,13 +45,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``dst`` the edge target, ``value`` the parsed weight or start value and
     ``bad_value`` the offending text of a rejected line.
     """
-    parts = split_fields(F.col("line"))
+    # Split once; the later projections read the array.  Filters on the
+    # result may still be pushed below this projection with the split
+    # inlined, which is why the split itself avoids regular expressions.
+    split = spread(lines).select("line", split_fields(F.col("line")).alias("_parts"))
+    parts = F.col("_parts")
     n = F.size(parts)
     raw_value = F.when(n == 3, field(parts, 2)).when(n == 2, field(parts, 1))
-    staged = lines.select(
+    staged = split.select(
         "line",
-        F.col("line").rlike(BLANK_PATTERN).alias("_blank"),
-        F.col("line").rlike(COMMENT_PATTERN).alias("_comment"),
+        is_blank(F.col("line")).alias("_blank"),
+        is_comment(F.col("line")).alias("_comment"),
         n.alias("_n"),
         field(parts, 0).alias("_first"),
         F.when(n == 3, field(parts, 1)).alias("_dst"),
@@ -98,9 +97,16 @@ class GraphFile:
     rejected: DataFrame
 
 
-def graph_file(lines: DataFrame) -> GraphFile:
-    """Split a classified graph file into its vertex, edge, start and rejected tables."""
+def graph_file(lines: DataFrame, *, store: bool = False) -> GraphFile:
+    """Split a classified graph file into its vertex, edge, start and rejected tables.
+
+    With ``store`` the parsed lines are checkpointed once, so a job that reads
+    the vertices, edges and starts several times parses the text only once.
+    """
     records = classify_lines(lines)
+    if store:
+        checkpoint_dir(lines.sparkSession)
+        records = records.where(F.col("kind") != "comment").where(F.col("kind") != "blank").checkpoint()
     vertices = (
         records.where(F.col("id").isNotNull())
         .groupBy("id")
