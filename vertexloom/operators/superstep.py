@@ -38,7 +38,7 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -318,24 +318,21 @@ def _cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _step_stats(state: DataFrame, program: VertexProgram, step: int) -> dict:
-    sent_parts = []
+def _stat_columns(program: VertexProgram, step: int) -> list[Column]:
+    """Aggregates of one step over the new state: messages sent, active vertices
+    and the program's own statistics."""
+    sent = F.lit(0).cast("bigint")
     if program.send is not None:
-        sent_parts.append(F.sum(F.when(program.send(step), F.col(DEG)).otherwise(F.lit(0))))
+        sent = sent + F.coalesce(F.sum(F.when(program.send(step), F.col(DEG)).otherwise(F.lit(0))), F.lit(0))
     if program.outbox is not None:
-        sent_parts.append(F.sum(F.coalesce(F.size(program.outbox), F.lit(0))))
-    sent = F.lit(0).cast("bigint")
-    for part in sent_parts:
-        sent = sent + F.coalesce(part, F.lit(0))
+        sent = sent + F.coalesce(F.sum(F.coalesce(F.size(program.outbox), F.lit(0))), F.lit(0))
     aggs = [
         sent.cast("bigint").alias("messages_sent"),
         F.count_if(F.col("active")).cast("bigint").alias("active"),
     ]
     if program.stats is not None:
         aggs.extend(col.alias(name) for name, col in program.stats(step).items())
-    row = state.agg(*aggs).collect()[0].asDict()
-    row["step"] = step
-    return row
+    return aggs
 
 
 def run(
@@ -401,13 +398,18 @@ def run(
         inbox = combine_messages(pending, program.combiner) if pending is not None else None
         joined = deliver(state, inbox, program.combiner)
         new_state = _cast_like(program.apply(joined, step, carry), schema)
+        observation = None
+        if collect_history or until_quiet:
+            # Counted while the step is written: no second pass over the state.
+            observation = Observation(f"superstep_{step}")
+            new_state = new_state.observe(observation, *_stat_columns(program, step))
         state = store.save(new_state, f"state_{step}", parts, ["id"])
         if previous is not None:
             store.drop(previous)
         previous = f"state_{step}"
-        need_stats = collect_history or until_quiet
-        if need_stats:
-            stats = _step_stats(state, program, step)
+        if observation is not None:
+            stats = dict(observation.get)
+            stats["step"] = step
             stats["seconds"] = round(time.monotonic() - started, 3)
             history.append(stats)
             quiet = stats["messages_sent"] == 0 and stats["active"] == 0

@@ -6,8 +6,8 @@ table (one raw line per row) from that folder and returns a DataFrame; the
 from any source (text files, a stream batch, another table).
 
 The XML bodies are parsed exactly once per run: the kept articles with their
-extracted links are checkpointed, and every later stage (edges, degrees,
-ranking, reports) reads that stored table.
+extracted links are written to the shared work folder, and every later stage
+(edges, degrees, ranking, reports) reads that stored table.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.operators import superstep as ss
 from vertexloom.plans import distances, pagerank
-from vertexloom.session import checkpoint_dir, read_table
+from vertexloom.session import read_table, stash
 from vertexloom.sources import dump
 
 DEFAULT_HUB_TITLE = "Main Index"
@@ -57,12 +57,12 @@ class LinkGraph:
 
 
 def link_graph_of(lines: DataFrame, *, store: bool = True) -> LinkGraph:
-    """Parse, de-duplicate and extract links, storing the result with a checkpoint."""
+    """Parse, de-duplicate and extract links; with ``store`` the kept articles and
+    their links are written once to the shared work folder."""
     n_lines = lines.count()
     articles = dump.article_links(dump.kept_articles(lines))
     if store:
-        checkpoint_dir(lines.sparkSession)
-        articles = articles.checkpoint(eager=True)
+        articles = stash(articles, "article_links")
     return LinkGraph(articles=articles, n_lines=n_lines)
 
 

@@ -72,3 +72,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stash(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where several later stages read one expensive intermediate result
+    (parsed text, extracted links): it is computed once, survives the loss
+    of executors, and cuts the plan.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexloom.functions.text import field, is_blank, is_comment, parse_int64, split_fields
-from vertexloom.session import checkpoint_dir, spread
+from vertexloom.session import spread, stash
 
 KINDS = ("blank", "comment", "edge", "start", "vertex", "wide", "rejected")
 
@@ -100,13 +100,13 @@ class GraphFile:
 def graph_file(lines: DataFrame, *, store: bool = False) -> GraphFile:
     """Split a classified graph file into its vertex, edge, start and rejected tables.
 
-    With ``store`` the parsed lines are checkpointed once, so a job that reads
-    the vertices, edges and starts several times parses the text only once.
+    With ``store`` the parsed lines are written once to the shared work
+    folder, so a job that reads the vertices, edges and starts several times
+    parses the text only once.
     """
     records = classify_lines(lines)
     if store:
-        checkpoint_dir(lines.sparkSession)
-        records = records.where(F.col("kind") != "comment").where(F.col("kind") != "blank").checkpoint()
+        records = stash(records.where(~F.col("kind").isin("comment", "blank")), "parsed_graph_file")
     vertices = (
         records.where(F.col("id").isNotNull())
         .groupBy("id")
