@@ -19,6 +19,8 @@ def test_source_distances_and_components(spark, small):
     pairs = [(a["src_id"], a["dst_id"]) for a in arcs if a["dst_id"] is not None]
     comp = {r.node_id: r.component for r in link_graph.weakly_connected_components(spark, small).collect()}
     assert comp == models.components(ids, pairs)
+    sizes = {r.component: r.size for r in link_graph.component_sizes(spark, small).collect()}
+    assert sizes == dict(Counter(comp.values()))
 
 
 def test_one_round_views(spark, odd):

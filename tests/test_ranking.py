@@ -130,3 +130,17 @@ def test_rank_is_independent_of_partitioning_and_salting(spark, small):
     salted = ss.run(state, graph.edges, pagerank.rank_program(n), edge_chunk=2, num_partitions=3, edge_partitions=5)
     got = {r.id: r.rank for r in salted.vertices.collect()}
     assert all(close(got[t], base[t]) for t in base)
+
+
+def test_rank_convergence_matches_model(spark, small, dump_model):
+    lines, links = dump_model
+    n = float(len(lines))
+    got = {r.step: (r.total_change, r.max_change) for r in articles.rank_convergence(spark, small).collect()}
+    assert sorted(got) == list(range(11))
+    for step in range(1, 11):
+        before = models.ranks(list(links), links, n, steps=step - 1)
+        after = models.ranks(list(links), links, n, steps=step)
+        deltas = [abs(after[t] - before[t]) for t in links]
+        assert math.isclose(got[step][0], sum(deltas), rel_tol=1e-9, abs_tol=1e-15)
+        assert math.isclose(got[step][1], max(deltas), rel_tol=1e-9, abs_tol=1e-15)
+    assert got[0] == (0.0, 0.0)

@@ -355,6 +355,21 @@ def rank_superstep_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rank_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far ranks still move per superstep of the ten-update run:
+    ``step, total_change, max_change`` (sum and largest absolute change)."""
+    graph = link_graph_of(dump_lines(spark, folder))
+    result = pagerank.pagerank(
+        graph.vertices,
+        graph.edges,
+        n=float(graph.n_lines),
+        track_change=True,
+        collect_history=True,
+        validate=False,
+    )
+    return result.history.select(F.col("step").cast("int"), "total_change", "max_change")
+
+
 def first_step_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Rank messages of superstep 0 per link pair: ``src, dst, messages, value, known``."""
     graph = link_graph_of(dump_lines(spark, folder))

@@ -156,6 +156,15 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return result.vertices.select(F.col("id").alias("node_id"), "component")
 
 
+def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices per weakly connected component: ``component, size``."""
+    return (
+        weakly_connected_components(spark, folder)
+        .groupBy("component")
+        .agg(F.count(F.lit(1)).alias("size"))
+    )
+
+
 # ---------------------------------------------------------------- one round of messages
 
 

@@ -34,9 +34,15 @@ def rank_program(
     epsilon: float | None = None,
     whole_inbox: bool = False,
     track_halt: bool = False,
+    track_change: bool = False,
     page_size: int = 4096,
 ) -> ss.VertexProgram:
-    """The rank vertex program for a graph of ``n`` counted vertices."""
+    """The rank vertex program for a graph of ``n`` counted vertices.
+
+    ``track_halt`` keeps ``halted_step`` (the step from which the vertex has
+    stayed inactive); ``track_change`` keeps ``change`` (how far the rank
+    moved in the step) and reports its total and maximum per step.
+    """
     eps = 0.01 / n if epsilon is None else epsilon
     base = (1.0 - DAMPING) / n
 
@@ -51,9 +57,17 @@ def rank_program(
             out["halted_step"] = F.when(~halt, F.lit(None)).otherwise(
                 F.coalesce(F.col("halted_step"), F.lit(step))
             )
+        if track_change:
+            out["change"] = F.abs(new - F.col("rank"))
         return out
 
-    state = ["rank"] + (["halted_step"] if track_halt else [])
+    state = ["rank"] + (["halted_step"] if track_halt else []) + (["change"] if track_change else [])
+    def change_stats(step: int) -> dict[str, Column]:
+        return {
+            "total_change": F.coalesce(F.sum("change"), F.lit(0.0)),
+            "max_change": F.coalesce(F.max("change"), F.lit(0.0)),
+        }
+
     combiner = summed_lists(page_size) if whole_inbox else sum_of(0.0)
     return ss.VertexProgram(
         state=state,
@@ -61,14 +75,19 @@ def rank_program(
         update=update,
         send=lambda step: F.col("active") & (F.col(ss.DEG) > 0),
         message=lambda step: F.col("rank") / F.col(ss.DEG),
+        stats=change_stats if track_change else None,
     )
 
 
-def initial_ranks(vertices: DataFrame, n: float, *, track_halt: bool = False) -> DataFrame:
-    """``id, rank = 1/n, [halted_step], active = true`` for every vertex id."""
+def initial_ranks(
+    vertices: DataFrame, n: float, *, track_halt: bool = False, track_change: bool = False
+) -> DataFrame:
+    """``id, rank = 1/n, [halted_step], [change], active = true`` for every vertex id."""
     cols = [F.col("id"), F.lit(1.0 / n).alias("rank")]
     if track_halt:
         cols.append(F.lit(None).cast("int").alias("halted_step"))
+    if track_change:
+        cols.append(F.lit(0.0).alias("change"))
     cols.append(F.lit(True).alias("active"))
     return vertices.select(*cols)
 
@@ -82,6 +101,7 @@ def pagerank(
     until_quiet: bool = False,
     whole_inbox: bool = False,
     track_halt: bool = False,
+    track_change: bool = False,
     collect_history: bool = False,
     num_partitions: int | None = None,
     state: DataFrame | None = None,
@@ -101,8 +121,12 @@ def pagerank(
         n = float(vertices.count())
     if n <= 0:
         raise ValueError("ranking needs N > 0")
-    program = rank_program(n, whole_inbox=whole_inbox, track_halt=track_halt)
-    start = state if state is not None else initial_ranks(vertices, n, track_halt=track_halt)
+    program = rank_program(n, whole_inbox=whole_inbox, track_halt=track_halt, track_change=track_change)
+    start = (
+        state
+        if state is not None
+        else initial_ranks(vertices, n, track_halt=track_halt, track_change=track_change)
+    )
     return ss.run(
         start,
         edges.select("src", "dst"),

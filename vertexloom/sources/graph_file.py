@@ -141,11 +141,13 @@ def graph_file_lines(
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst, weight``; ``starts``
     has ``id, start``.  Ids are written as text; each row becomes one line.
+    The format cannot express a null, so rows with a null field are skipped
+    (a null-target edge leads nowhere and a null-source edge is never sent).
     """
     parts: list[DataFrame] = []
     if edges is not None:
         parts.append(
-            edges.select(
+            edges.dropna(subset=["src", "dst", "weight"]).select(
                 F.concat_ws(
                     "\t",
                     F.col("src").cast("string"),
@@ -155,10 +157,10 @@ def graph_file_lines(
             )
         )
     if vertices is not None:
-        parts.append(vertices.select(F.col("id").cast("string").alias("line")))
+        parts.append(vertices.dropna(subset=["id"]).select(F.col("id").cast("string").alias("line")))
     if starts is not None:
         parts.append(
-            starts.select(
+            starts.dropna(subset=["id", "start"]).select(
                 F.concat_ws("\t", F.col("id").cast("string"), F.col("start").cast("string")).alias(
                     "line"
                 )
