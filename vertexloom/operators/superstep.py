@@ -47,6 +47,9 @@ from vertexloom.session import default_partitions, work_dir
 
 # Edge rows (after collapsing repeats) a single source may keep in one salt.
 DEFAULT_EDGE_CHUNK = 1 << 16
+# Most sources (or targets) that may be treated as hubs; bounds the broadcast
+# list of hubs to a few megabytes whatever the size of the graph.
+MAX_HOT_KEYS = 100_000
 
 DEG = "__deg"
 SALTS = "__salts"
@@ -199,33 +202,49 @@ def prepare_edges(
 
     ``edges`` has ``src, dst`` plus attribute columns and optionally an
     existing ``__copies`` multiplicity.
+
+    Only sources with more than ``chunk`` collapsed edges get more than one
+    salt.  The chunk grows with the edge count so that at most
+    ``MAX_HOT_KEYS`` sources can qualify; that bound makes the list of hot
+    sources safe to broadcast, so salts are attached without shuffling the
+    edges by source (which would put a hub's edges in one task).  The same
+    holds for the pages of hub targets in whole-inbox delivery.
     """
     attributes = [c for c in edges.columns if c not in ("src", "dst", COPIES)]
     copies = F.col(COPIES) if COPIES in edges.columns else F.lit(1).cast("bigint")
-    # Kept for the two writes below, then released.
+    # Kept for the passes below, then released.
     collapsed = edges.groupBy("src", "dst", *attributes).agg(F.sum(copies).alias(COPIES)).persist()
+    rows = collapsed.count()
+    chunk = max(edge_chunk, -(-rows // MAX_HOT_KEYS))
     degrees = collapsed.groupBy("src").agg(
         F.sum(COPIES).alias(DEG),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(edge_chunk))).cast("int").alias(SALTS),
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk))).cast("int").alias(SALTS),
     )
-    salted = collapsed.join(degrees.select("src", SALTS), "src").withColumn(
-        SALT, F.pmod(F.xxhash64("dst", *attributes), F.col(SALTS).cast("long")).cast("int")
+    if store is not None:
+        degrees = store.save(degrees, "degrees", num_partitions, ["src"])
+    hot_sources = degrees.where(F.col(SALTS) > 1).select("src", SALTS)
+    salted = (
+        collapsed.join(F.broadcast(hot_sources), "src", "left")
+        .withColumn(SALTS, F.coalesce(F.col(SALTS), F.lit(1)))
+        .withColumn(SALT, F.pmod(F.xxhash64("dst", *attributes), F.col(SALTS).cast("long")).cast("int"))
     )
     if paged is not None:
-        in_degree = collapsed.groupBy("dst").agg(F.sum(COPIES).alias("__in"))
-        salted = salted.join(in_degree, "dst").withColumn(
+        page_rows = max(paged.page_size, -(-rows // MAX_HOT_KEYS))
+        hot_targets = (
+            collapsed.groupBy("dst")
+            .agg(F.sum(COPIES).alias("__in"))
+            .where(F.col("__in") > page_rows)
+            .select("dst", F.ceil(F.col("__in") / F.lit(page_rows)).alias("__pages"))
+        )
+        salted = salted.join(F.broadcast(hot_targets), "dst", "left").withColumn(
             PAGE,
-            F.pmod(
-                F.xxhash64("src", *attributes),
-                F.greatest(F.lit(1), F.ceil(F.col("__in") / F.lit(paged.page_size))),
-            ).cast("int"),
+            F.pmod(F.xxhash64("src", *attributes), F.coalesce(F.col("__pages"), F.lit(1))).cast("int"),
         )
     cols = ["src", SALT, "dst", *attributes, COPIES] + ([PAGE] if paged is not None else [])
     table = salted.select(*cols).repartition(num_partitions, "src", SALT)
     if store is not None:
-        degrees = store.save(degrees, "degrees", num_partitions, ["src"])
         table = store.save(table, "edges", num_partitions, ["src", SALT])
-        collapsed.unpersist()
+    collapsed.unpersist()
     return PreparedEdges(table=table, degrees=degrees, attributes=attributes)
 
 

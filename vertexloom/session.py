@@ -60,16 +60,22 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Inputs read by at most this many tasks are spread over the cluster.
+SPREAD_MAX_PARTITIONS = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer partitions than cores.
+    """Spread a scan that only a few tasks would read over all cores.
 
-    A small input stored as one file and row group is read by one task; row
-    work on it (regexes, XML parsing) would then run on a single core.  A
-    round-robin repartition fixes that.  Large inputs already have many
-    partitions and are returned unchanged, so no shuffle is added at scale.
+    An input stored as one file with one row group is read by one task; row
+    work on it (field splitting, XML parsing) would then run on one core.  A
+    round-robin repartition of such a small input is cheap.  Inputs with more
+    than a few partitions are returned unchanged, so no shuffle is added at
+    scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    parts = df.rdd.getNumPartitions()
+    if parts <= SPREAD_MAX_PARTITIONS and parts < cores:
         return df.repartition(cores)
     return df
 
