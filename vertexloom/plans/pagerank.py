@@ -1,4 +1,4 @@
-"""PageRank as a vertex program, with the rules of the original ranking job.
+"""PageRank as a vertex program, with the rules of the article-ranking job.
 
 * Every rank starts at ``1/N``; ``N`` is supplied by the caller (the article
   job uses the number of dump lines, before de-duplication).
