@@ -54,3 +54,19 @@ def test_distance_step_plan(spark, small):
         return distances.distance_program(), state, True
 
     check(one_step(spark, small, dist))
+
+
+def test_run_partitioning_overrides_session_default(spark, small):
+    from vertexloom.session import shuffle_partitions
+
+    def rank(vertices):
+        return pagerank.rank_program(100.0), pagerank.initial_ranks(vertices, 100.0), False
+
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        with shuffle_partitions(spark, 8):
+            plan = one_step(spark, small, rank)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    check(plan)

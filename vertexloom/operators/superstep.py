@@ -43,13 +43,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vertexloom.operators.combiners import Combiner, PagedList
-from vertexloom.session import default_partitions, work_dir
+from vertexloom.session import default_partitions, shuffle_partitions, work_dir
 
 # Edge rows (after collapsing repeats) a single source may keep in one salt.
 DEFAULT_EDGE_CHUNK = 1 << 16
 # Most sources (or targets) that may be treated as hubs; bounds the broadcast
 # list of hubs to a few megabytes whatever the size of the graph.
 MAX_HOT_KEYS = 100_000
+# Collapsed edge rows per partition when the caller does not choose a count.
+EDGES_PER_PARTITION = 2_000_000
 
 DEG = "__deg"
 SALTS = "__salts"
@@ -118,6 +120,15 @@ class PreparedEdges:
     table: DataFrame
     degrees: DataFrame  # src, __deg (messages per send), __salts
     attributes: list[str]
+    partitions: int
+
+
+def auto_partitions(spark: SparkSession, edge_rows: int) -> int:
+    """Partitions for a run sized to its edges: at least one per core, about
+    ``EDGES_PER_PARTITION`` edges each, at most ``spark.sql.shuffle.partitions``."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, -(-edge_rows // EDGES_PER_PARTITION))
+    return max(1, min(default_partitions(spark), wanted))
 
 
 @dataclass
@@ -193,7 +204,7 @@ def check_unique_ids(vertices: DataFrame) -> None:
 def prepare_edges(
     edges: DataFrame,
     *,
-    num_partitions: int,
+    num_partitions: int | None = None,
     edge_chunk: int = DEFAULT_EDGE_CHUNK,
     paged: PagedList | None = None,
     store: TableStore | None = None,
@@ -215,6 +226,8 @@ def prepare_edges(
     # Kept for the passes below, then released.
     collapsed = edges.groupBy("src", "dst", *attributes).agg(F.sum(copies).alias(COPIES)).persist()
     rows = collapsed.count()
+    if num_partitions is None:
+        num_partitions = auto_partitions(edges.sparkSession, rows)
     chunk = max(edge_chunk, -(-rows // MAX_HOT_KEYS))
     degrees = collapsed.groupBy("src").agg(
         F.sum(COPIES).alias(DEG),
@@ -245,7 +258,7 @@ def prepare_edges(
     if store is not None:
         table = store.save(table, "edges", num_partitions, ["src", SALT])
     collapsed.unpersist()
-    return PreparedEdges(table=table, degrees=degrees, attributes=attributes)
+    return PreparedEdges(table=table, degrees=degrees, attributes=attributes, partitions=num_partitions)
 
 
 def _empty_messages(spark: SparkSession, value_type: T.DataType) -> DataFrame:
@@ -381,66 +394,75 @@ def run(
     delivered in the first step, which lets a stopped run resume.
     """
     spark = vertices.sparkSession
-    parts = num_partitions or default_partitions(spark)
-    edge_parts = edge_partitions or parts
     if validate:
         check_unique_ids(vertices)
     store = TableStore(spark)
     paged = program.combiner if isinstance(program.combiner, PagedList) else None
     if prepared is None and edges is not None:
         prepared = prepare_edges(
-            edges, num_partitions=edge_parts, edge_chunk=edge_chunk, paged=paged, store=store
+            edges,
+            num_partitions=edge_partitions or num_partitions,
+            edge_chunk=edge_chunk,
+            paged=paged,
+            store=store,
         )
-    carry = list(_INTERNAL)
-    state = vertices
-    if DEG not in state.columns:
-        if prepared is not None:
-            degrees = prepared.degrees.withColumnRenamed("src", "id")
-            state = state.join(degrees, "id", "left").select(
-                *[F.col(c) for c in vertices.columns],
-                F.coalesce(F.col(DEG), F.lit(0).cast("bigint")).alias(DEG),
-                F.coalesce(F.col(SALTS), F.lit(1)).alias(SALTS),
-            )
-        else:
-            state = state.withColumn(DEG, F.lit(0).cast("bigint")).withColumn(SALTS, F.lit(1))
-    schema = state.schema
-    state = state.repartition(parts, "id")
-    previous: str | None = None
-
-    history: list[dict] = []
-    pending = messages
-    step = first_step
-    quiet = False
-    limit = max_steps
-    while True:
-        started = time.monotonic()
-        inbox = combine_messages(pending, program.combiner) if pending is not None else None
-        joined = deliver(state, inbox, program.combiner)
-        new_state = _cast_like(program.apply(joined, step, carry), schema)
-        observation = None
-        if collect_history or until_quiet:
-            # Counted while the step is written: no second pass over the state.
-            observation = Observation(f"superstep_{step}")
-            new_state = new_state.observe(observation, *_stat_columns(program, step))
-        state = store.save(new_state, f"state_{step}", parts, ["id"])
-        if previous is not None:
-            store.drop(previous)
-        previous = f"state_{step}"
-        if observation is not None:
-            stats = dict(observation.get)
-            stats["step"] = step
-            stats["seconds"] = round(time.monotonic() - started, 3)
-            history.append(stats)
-            quiet = stats["messages_sent"] == 0 and stats["active"] == 0
-        done = quiet if until_quiet else step >= last_step
-        if done:
-            break
-        if until_quiet and limit is not None and step - first_step + 1 >= limit:
-            raise NotQuietError(
-                f"run did not go quiet within {limit} supersteps (last step {step})"
-            )
-        pending = send_messages(state, prepared, program, step)
-        step += 1
+    if num_partitions is not None:
+        parts = num_partitions
+    elif prepared is not None:
+        parts = prepared.partitions
+    else:
+        parts = min(default_partitions(spark), spark.sparkContext.defaultParallelism)
+    with shuffle_partitions(spark, parts):
+        carry = list(_INTERNAL)
+        state = vertices
+        if DEG not in state.columns:
+            if prepared is not None:
+                degrees = prepared.degrees.withColumnRenamed("src", "id")
+                state = state.join(degrees, "id", "left").select(
+                    *[F.col(c) for c in vertices.columns],
+                    F.coalesce(F.col(DEG), F.lit(0).cast("bigint")).alias(DEG),
+                    F.coalesce(F.col(SALTS), F.lit(1)).alias(SALTS),
+                )
+            else:
+                state = state.withColumn(DEG, F.lit(0).cast("bigint")).withColumn(SALTS, F.lit(1))
+        schema = state.schema
+        state = state.repartition(parts, "id")
+        previous: str | None = None
+
+        history: list[dict] = []
+        pending = messages
+        step = first_step
+        quiet = False
+        limit = max_steps
+        while True:
+            started = time.monotonic()
+            inbox = combine_messages(pending, program.combiner) if pending is not None else None
+            joined = deliver(state, inbox, program.combiner)
+            new_state = _cast_like(program.apply(joined, step, carry), schema)
+            observation = None
+            if collect_history or until_quiet:
+                # Counted while the step is written: no second pass over the state.
+                observation = Observation(f"superstep_{step}")
+                new_state = new_state.observe(observation, *_stat_columns(program, step))
+            state = store.save(new_state, f"state_{step}", parts, ["id"])
+            if previous is not None:
+                store.drop(previous)
+            previous = f"state_{step}"
+            if observation is not None:
+                stats = dict(observation.get)
+                stats["step"] = step
+                stats["seconds"] = round(time.monotonic() - started, 3)
+                history.append(stats)
+                quiet = stats["messages_sent"] == 0 and stats["active"] == 0
+            done = quiet if until_quiet else step >= last_step
+            if done:
+                break
+            if until_quiet and limit is not None and step - first_step + 1 >= limit:
+                raise NotQuietError(
+                    f"run did not go quiet within {limit} supersteps (last step {step})"
+                )
+            pending = send_messages(state, prepared, program, step)
+            step += 1
 
     result_cols = ["id", *program.state, "active"]
     history_df = None
