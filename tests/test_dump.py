@@ -140,3 +140,16 @@ def test_quarantine_is_written(spark, small, scratch):
     got = articles.dump_rejected_lines_of(articles.dump_lines(spark, small), quarantine_dir=out)
     assert got.count() == articles.dump_rejected_lines(spark, small).count()
     assert spark.read.parquet(out).where(F.col("fields") >= 4).count() == 0
+
+
+def test_upsert_keeps_newer_versions(spark, scratch):
+    from datetime import datetime
+
+    schema = "title string, page_id string, modified timestamp, line string"
+    table = f"{scratch}/titles"
+    first = spark.createDataFrame([("T", "1", datetime(2011, 5, 1), "b"), ("U", "2", datetime(2010, 1, 1), "u")], schema)
+    articles.upsert_latest_revisions(table, first)
+    late = spark.createDataFrame([("T", "3", datetime(2010, 1, 1), "a"), ("U", "4", datetime(2011, 1, 1), "v")], schema)
+    merged = {r.title: r.page_id for r in articles.upsert_latest_revisions(table, late).collect()}
+    assert merged == {"T": "1", "U": "4"}
+    assert sorted(p for p in __import__("os").listdir(table) if p.startswith("v=")) == ["v=0", "v=1"]

@@ -121,3 +121,10 @@ def test_outbox_messages_to_any_id(spark):
     start = v.withColumn("out", F.array().cast(outbox_type))
     got = {r.id: r.got for r in ss.run(start, None, program, last_step=2).vertices.collect()}
     assert got == {"a": 0, "b": 0, "c": 6}
+
+
+def test_asymmetric_group_picks_one_entity_deterministically(spark):
+    ents = spark.createDataFrame([("k1", "Z"), ("k1", "A")], "key string, name string").repartition(2)
+    msgs = spark.createDataFrame([("k1", 1)], "key string, value int")
+    rows = asymmetric_group_of(ents, msgs, sum_of(0)).collect()
+    assert len(rows) == 1 and rows[0].entity.name == "A" and rows[0].combined == 1

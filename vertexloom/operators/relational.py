@@ -46,15 +46,20 @@ def asymmetric_group_of(
 ) -> DataFrame:
     """Per key seen on either side: at most one entity and the fold of its messages.
 
-    ``entities`` has ``key`` plus entity columns (at most one row per key);
-    ``messages`` has ``key, value``.  Returns ``key, entity (struct or null),
-    has_entity, combined`` (the combiner's default without messages) and,
-    with ``count``, ``messages``.  Messages are folded map-side before the
-    shuffle, so a hot key costs one partial row per task; the result is then
-    a full outer join on the key.
+    ``entities`` has ``key`` plus entity columns; ``messages`` has ``key,
+    value``.  Returns ``key, entity (struct or null), has_entity, combined``
+    (the combiner's default without messages) and, with ``count``,
+    ``messages``.  Where several entities share a key the smallest (by its
+    columns in order) is kept, so the pick does not depend on partitioning.
+    Both sides are folded map-side before their shuffle, so a hot key costs
+    one partial row per task; the result is a full outer join on the key.
     """
     entity_cols = [c for c in entities.columns if c != "key"]
-    ents = entities.select("key", F.struct(*entity_cols).alias("entity"), F.lit(True).alias("_ent"))
+    ents = (
+        entities.groupBy("key")
+        .agg(F.min(F.struct(*entity_cols)).alias("entity"))
+        .withColumn("_ent", F.lit(True))
+    )
     aggs = [combiner.aggregate(F.col("value"), F.lit(1)).alias("_combined")]
     if count:
         aggs.append(F.count(F.lit(1)).alias("_n"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.operators import superstep as ss
 from vertexloom.plans import distances, pagerank
-from vertexloom.session import read_table, stash
+from vertexloom.session import read_table, stash, work_dir
 from vertexloom.sources import dump
 
 DEFAULT_HUB_TITLE = "Main Index"
@@ -89,8 +89,10 @@ def dump_rejected_lines_of(
 
 
 def dump_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected dump lines (fewer than four fields), repeats kept."""
-    return dump_rejected_lines_of(dump_lines(spark, folder))
+    """Rejected dump lines (fewer than four fields), repeats kept, written to a
+    quarantine folder under the shared work folder."""
+    out = work_dir(spark, "dump_quarantine")
+    return dump_rejected_lines_of(dump_lines(spark, folder), quarantine_dir=out)
 
 
 def dump_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +160,33 @@ def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest revision per title: ``title, page_id, modified, line``."""
-    return dump.latest_revisions(dump_lines(spark, folder))
+    """Newest revision per title: ``title, page_id, modified, line``, merged into
+    a title-keyed table (empty at first) under the shared work folder."""
+    table = work_dir(spark, "latest_revisions")
+    return upsert_latest_revisions(table, dump.latest_revisions(dump_lines(spark, folder)))
+
+
+def upsert_latest_revisions(table_dir: str, updates: DataFrame) -> DataFrame:
+    """Merge revisions into the title-keyed table at ``table_dir``.
+
+    The table is stored as numbered versions; the merge reads the newest
+    version, keeps per title the newer of the stored and the incoming
+    revision (late, older revisions never win) and writes the next version.
+    """
+    spark = updates.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = (
+        sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(root) if st.getPath().getName().startswith("v="))
+        if fs.exists(root)
+        else []
+    )
+    existing = spark.read.parquet(f"{table_dir}/v={versions[-1]}") if versions else None
+    merged = merge_latest_revisions(existing, updates.select("title", "page_id", "modified", "line"))
+    target = f"{table_dir}/v={(versions[-1] + 1) if versions else 0}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def merge_latest_revisions(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -202,8 +229,11 @@ def malformed_articles_of(lines: DataFrame) -> DataFrame:
 
 
 def malformed_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Articles with a body that is not well-formed XML, before de-duplication."""
-    return malformed_articles_of(dump_lines(spark, folder))
+    """Articles with a body that is not well-formed XML, before de-duplication,
+    written as a report to a side folder."""
+    out = work_dir(spark, "malformed_articles")
+    malformed_articles_of(dump_lines(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def article_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,8 +319,10 @@ def build_article_graph(
 
 
 def article_graph_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Edge table of the dump's link graph: ``src, dst, links, dst_known``."""
-    return article_graph_tables(link_graph_of(dump_lines(spark, folder)))[1]
+    """Edge table of the dump's link graph (``src, dst, links, dst_known``),
+    stored with its vertex table, quarantine and malformed report."""
+    out = work_dir(spark, "article_graph")
+    return build_article_graph(dump_lines(spark, folder), out)[1]
 
 
 # ---------------------------------------------------------------- ranking

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vertexloom.functions.text import format_report
 from vertexloom.operators import superstep as ss
 from vertexloom.plans import distances
-from vertexloom.session import read_table
+from vertexloom.session import read_table, work_dir
 from vertexloom.sources import graph_file as gf
 
 DEFAULT_MAX_HOPS = 10
@@ -73,8 +73,10 @@ def graph_rejected_lines_of(
 
 
 def graph_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines whose weight or start value is not a 64-bit integer."""
-    return graph_rejected_lines_of(graph_lines(spark, folder))
+    """Lines whose weight or start value is not a 64-bit integer, written to a
+    quarantine folder under the shared work folder."""
+    out = work_dir(spark, "graph_quarantine")
+    return graph_rejected_lines_of(graph_lines(spark, folder), quarantine_dir=out)
 
 
 def graph_adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,8 +146,9 @@ def load_graph_file(lines: DataFrame, out_dir: str, *, strict: bool = False) ->
 
 
 def graph_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored vertex table of a graph file: ``id, out_edges, start``."""
-    return graph_load_tables(gf.graph_file(graph_lines(spark, folder)))
+    """Parse a graph file once into stored tables; returns the vertex table
+    ``id, out_edges, start``."""
+    return load_graph_file(graph_lines(spark, folder), work_dir(spark, "graph_tables"))
 
 
 def distances_of(

@@ -8,6 +8,7 @@ ids that are no node are counted in degrees but their messages are dropped.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from vertexloom.operators import superstep as ss
 from vertexloom.operators.combiners import min_of, sum_of
 from vertexloom.plans import distances, pagerank
-from vertexloom.session import read_table
+from vertexloom.session import read_table, work_dir
 
 DEFAULT_TOP_K = 20
 
@@ -120,11 +121,12 @@ def link_graph_rank_report_of(
 
 
 def link_graph_rank_report(spark: SparkSession, folder: str, threshold: float | None = None) -> DataFrame:
-    """Ranking report; the default threshold is 1.5/N (half again the starting rank)."""
+    """Ranking report, also written as text lines; the default threshold is 1.5/N."""
     node_table = nodes(spark, folder)
     if threshold is None:
         threshold = 1.5 / node_table.count()
-    return link_graph_rank_report_of(node_table, arcs(spark, folder), threshold)
+    out = work_dir(spark, "link_graph_rank_report")
+    return link_graph_rank_report_of(node_table, arcs(spark, folder), threshold, out_dir=out)
 
 
 def source_distances_of(
@@ -308,16 +310,17 @@ def arc_table_clean_of(arc_table: DataFrame, out_dir: str | None = None, buckets
     if out_dir is not None:
         spark = arc_table.sparkSession
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        name = f"arc_table_clean_{uuid.uuid4().hex[:12]}"
         clean.write.format("parquet").bucketBy(n, "src_id").sortBy("src_id").option(
             "path", out_dir
-        ).saveAsTable(f"arc_table_clean_{abs(hash(out_dir)) % 10**12}")
-        return spark.read.parquet(out_dir)
+        ).saveAsTable(name)
+        return spark.table(name)
     return clean
 
 
 def arc_table_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean edge table of the link arcs."""
-    return arc_table_clean_of(arcs(spark, folder))
+    """Clean edge table of the link arcs, stored bucketed by source for later runs."""
+    return arc_table_clean_of(arcs(spark, folder), out_dir=work_dir(spark, "arc_table"))
 
 
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,10 +427,14 @@ def graph_file_export_lines(node_table: DataFrame, arc_table: DataFrame, sources
 
 
 def graph_file_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The link graph as graph-file lines that the distance job can read back."""
-    return graph_file_export_lines(
+    """The link graph as graph-file lines, written as one text folder that the
+    distance job can read back; returns the lines as written."""
+    lines = graph_file_export_lines(
         nodes(spark, folder), arcs(spark, folder), read_table(spark, folder, "source_nodes")
     )
+    out = work_dir(spark, "graph_file_export")
+    write_graph_file(lines, out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def write_graph_file(lines: DataFrame, out_dir: str) -> None:
