@@ -491,7 +491,7 @@ FROM link_arcs
 
 ARC_TABLE_CLEAN_SQL = """
 SELECT src_id, dst_id, count(*) AS arcs, min(weight) AS min_weight,
-       min(seen_at) AS first_seen, max(seen_at) AS last_seen
+       timezone('UTC', min(seen_at)) AS first_seen, timezone('UTC', max(seen_at)) AS last_seen
 FROM link_arcs WHERE dst_id IS NOT NULL GROUP BY src_id, dst_id
 """
 
