@@ -223,18 +223,27 @@ def prepare_edges(
     """
     attributes = [c for c in edges.columns if c not in ("src", "dst", COPIES)]
     copies = F.col(COPIES) if COPIES in edges.columns else F.lit(1).cast("bigint")
-    # Kept for the passes below, then released.
+    # Kept for the two passes below (degrees, then the stored table), then released.
     collapsed = edges.groupBy("src", "dst", *attributes).agg(F.sum(copies).alias(COPIES)).persist()
-    rows = collapsed.count()
+    counted = collapsed.groupBy("src").agg(
+        F.sum(COPIES).alias(DEG), F.count(F.lit(1)).alias("__rows")
+    )
+    if store is not None:
+        counted = store.save(counted, "degrees", num_partitions or default_partitions(edges.sparkSession), ["src"])
+    # The edge total comes from the (much smaller) degree table.
+    totals = counted.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(DEG), F.lit(0)).alias("copies"),
+    ).collect()[0]
+    rows, total_copies = totals["rows"], totals["copies"]
     if num_partitions is None:
         num_partitions = auto_partitions(edges.sparkSession, rows)
     chunk = max(edge_chunk, -(-rows // MAX_HOT_KEYS))
-    degrees = collapsed.groupBy("src").agg(
-        F.sum(COPIES).alias(DEG),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk))).cast("int").alias(SALTS),
+    degrees = counted.select(
+        "src",
+        DEG,
+        F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(chunk))).cast("int").alias(SALTS),
     )
-    if store is not None:
-        degrees = store.save(degrees, "degrees", num_partitions, ["src"])
     hot_sources = degrees.where(F.col(SALTS) > 1).select("src", SALTS)
     salted = (
         collapsed.join(F.broadcast(hot_sources), "src", "left")
@@ -242,7 +251,8 @@ def prepare_edges(
         .withColumn(SALT, F.pmod(F.xxhash64("dst", *attributes), F.col(SALTS).cast("long")).cast("int"))
     )
     if paged is not None:
-        page_rows = max(paged.page_size, -(-rows // MAX_HOT_KEYS))
+        # In-degrees count repeats, so the bound uses the total of all copies.
+        page_rows = max(paged.page_size, -(-total_copies // MAX_HOT_KEYS))
         hot_targets = (
             collapsed.groupBy("dst")
             .agg(F.sum(COPIES).alias("__in"))
