@@ -402,6 +402,12 @@ def run(
     vertex is active; ``max_steps`` is then a safety limit that raises
     :class:`NotQuietError`.  ``messages`` (``dst, value[, __copies]``) are
     delivered in the first step, which lets a stopped run resume.
+
+    ``num_partitions`` is the bucket count of the stored state (and of each
+    step's message shuffle); without it the run sizes itself to its edges.
+    ``edge_partitions`` (default: the same) buckets the edge table; keep it at
+    least ``num_partitions`` so the planner shuffles the senders to the
+    edges, never the edges to the senders.
     """
     spark = vertices.sparkSession
     if validate:
