@@ -19,6 +19,10 @@ CASES = [
     (graph_files.graph_rejected_lines, graph_files.GRAPH_REJECTED_LINES_SQL),
     (graph_files.graph_counts, graph_files.GRAPH_COUNTS_SQL),
     (graph_files.graph_file_load, graph_files.GRAPH_FILE_LOAD_SQL),
+    (graph_files.shortest_distance_report, graph_files.SHORTEST_DISTANCE_REPORT_SQL),
+    (graph_files.distance_histogram, graph_files.DISTANCE_HISTOGRAM_SQL),
+    (graph_files.hop_counts, graph_files.HOP_COUNTS_SQL),
+    (graph_files.shortest_distances_max_hops, graph_files.SHORTEST_DISTANCES_MAX_HOPS_SQL),
     (articles.dump_rejected_lines, articles.DUMP_REJECTED_LINES_SQL),
     (articles.article_dedup, articles.ARTICLE_DEDUP_SQL),
     (articles.duplicate_titles, articles.DUPLICATE_TITLES_SQL),

@@ -281,3 +281,58 @@ SELECT d.id,
        (SELECT min(value) FROM starts s WHERE s.id = d.id) AS start
 FROM (SELECT DISTINCT id FROM decl) d
 """
+
+# Least distances restated with DuckDB's keyed recursion: a vertex's row is
+# replaced whenever a shorter distance reaches it.
+GRAPH_DISTANCE_CTE_SQL = GRAPH_RECORDS_SQL.replace("WITH split AS", "WITH RECURSIVE split AS", 1) + """,
+s AS (SELECT id, min(value) AS d FROM starts GROUP BY id),
+v AS (SELECT DISTINCT id FROM decl),
+e2 AS (SELECT src, dst, min(weight) AS w FROM edges GROUP BY src, dst),
+p(id, dist) USING KEY (id) AS (
+  SELECT id, d FROM s
+  UNION ALL
+  SELECT e2.dst, min(p.dist + e2.w)
+  FROM p JOIN e2 ON e2.src = p.id JOIN v ON v.id = e2.dst
+  LEFT JOIN recurring.p old ON old.id = e2.dst
+  WHERE old.dist IS NULL OR p.dist + e2.w < old.dist
+  GROUP BY e2.dst)
+"""
+
+SHORTEST_DISTANCE_REPORT_SQL = GRAPH_DISTANCE_CTE_SQL + """
+SELECT v.id, p.dist, v.id || chr(9) || coalesce(CAST(p.dist AS VARCHAR), 'inf') AS report
+FROM v LEFT JOIN p USING (id)
+"""
+
+DISTANCE_HISTOGRAM_SQL = GRAPH_DISTANCE_CTE_SQL + """
+SELECT p.dist, count(*) AS vertices FROM v LEFT JOIN p USING (id) GROUP BY p.dist
+"""
+
+HOP_COUNTS_SQL = GRAPH_RECORDS_SQL.replace("WITH split AS", "WITH RECURSIVE split AS", 1) + """,
+v AS (SELECT DISTINCT id FROM decl),
+e2 AS (SELECT DISTINCT src, dst FROM edges),
+p(id, hops) USING KEY (id) AS (
+  SELECT DISTINCT id, CAST(0 AS BIGINT) FROM starts
+  UNION ALL
+  SELECT e2.dst, min(p.hops + 1)
+  FROM p JOIN e2 ON e2.src = p.id JOIN v ON v.id = e2.dst
+  LEFT JOIN recurring.p old ON old.id = e2.dst
+  WHERE old.hops IS NULL OR p.hops + 1 < old.hops
+  GROUP BY e2.dst)
+SELECT v.id, p.hops FROM v LEFT JOIN p USING (id)
+"""
+
+SHORTEST_DISTANCES_MAX_HOPS_SQL = GRAPH_RECORDS_SQL.replace("WITH split AS", "WITH RECURSIVE split AS", 1) + """,
+s AS (SELECT id, min(value) AS d FROM starts GROUP BY id),
+v AS (SELECT DISTINCT id FROM decl),
+e2 AS (SELECT src, dst, min(weight) AS w FROM edges GROUP BY src, dst),
+r(step, id, dist) AS (
+  SELECT 0, v.id, s.d FROM v LEFT JOIN s USING (id)
+  UNION ALL
+  SELECT r.step + 1, r.id,
+         CASE WHEN m.best IS NOT NULL AND (r.dist IS NULL OR m.best < r.dist) THEN m.best ELSE r.dist END
+  FROM r
+  LEFT JOIN (SELECT e2.dst, min(r.dist + e2.w) AS best FROM r JOIN e2 ON e2.src = r.id
+             WHERE r.dist IS NOT NULL GROUP BY e2.dst) m ON m.dst = r.id
+  WHERE r.step < 10)
+SELECT id, dist FROM r WHERE step = 10
+"""
