@@ -7,19 +7,17 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexloom.llm.ranking import unit_hash, with_ranks
-from vertexloom.llm.word_tokens import TextEncoder, share_tokenizer
+from vertexloom.llm.word_tokens import TextEncoder, by_size, share_tokenizer
 from vertexloom.session import read_table, stash
 
 CAPACITY = 4096
 END_ID = 1
-TEXTS_AT_ONCE = 256
 
 PIECE_TYPES = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
@@ -32,18 +30,15 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(shared, keeps_space=False)
-    end = np.array([END_ID], "<u2").tobytes()
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            texts = [text or "" for text in part.column("text").to_pylist()]
+        for part in by_size(batch, "text"):
+            ids, ends = encoder.encode(part.column("text"), END_ID)
+            ids = ids.astype("<u4")
             rows = []
-            for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.ids(texts)):
-                ids = np.frombuffer(found + end, "<u2").astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start : start + capacity]
-                    kept = own.astype(np.int32) if with_ids else None
-                    rows.append((doc_id, piece, start, len(own), zlib.crc32(own), kept))
+            for doc_id, first, last in zip(part.column("doc_id").to_pylist(), [0, *ends.tolist()], ends.tolist()):
+                for piece, start in enumerate(range(first, last, capacity)):
+                    own = ids[start : min(start + capacity, last)]
+                    rows.append((doc_id, piece, start - first, len(own), zlib.crc32(own), own if with_ids else None))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), PIECE_TYPES.types)]
             yield pa.RecordBatch.from_arrays(columns, schema=PIECE_TYPES)
 

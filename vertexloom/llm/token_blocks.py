@@ -11,13 +11,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vertexloom.llm.word_tokens import TextEncoder, share_tokenizer
+from vertexloom.llm.word_tokens import TextEncoder, by_size, share_tokenizer
 from vertexloom.session import read_table, work_dir
 
 BLOCK_IDS = 1 << 20
 SELECT_STEP = 256
 END_ID = 0
-TEXTS_AT_ONCE = 256
 
 BLOCK_SCHEMA = (
     "part int, block int, part_start long, n_ids long, n_docs int, ids binary, "
@@ -90,41 +89,31 @@ class Boundaries:
 def _blocks(batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode one range of documents, in order, and cut it into blocks of whole documents."""
     encoder, part = TextEncoder(shared, keeps_space=True), TaskContext.get().partitionId()
-    end = np.array([end_id], "<u2").tobytes()
-    held: list[bytes] = []
-    doc_ids: list[int | None] = []
-    start, size, block = 0, 0, 0
-
-    def packed() -> pa.RecordBatch:
-        code = Boundaries.encode(np.cumsum([len(ids) // 2 for ids in held]))
-        row = {
-            "part": part,
-            "block": block,
-            "part_start": start,
-            "n_ids": size,
-            "n_docs": code.count,
-            "ids": b"".join(held),
-            "low_width": code.low_width,
-            "low": code.low,
-            "high": code.high,
-            "samples": code.samples,
-            "doc_ids": doc_ids,
-        }
-        return pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES)
-
+    part_start, block = 0, 0
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            piece = batch.slice(at, TEXTS_AT_ONCE)
-            texts = [text or "" for text in piece.column("text").to_pylist()]
-            for doc_id, ids in zip(piece.column("doc_id").to_pylist(), encoder.ids(texts)):
-                held.append(ids + end)
-                doc_ids.append(doc_id)
-                size += len(ids) // 2 + 1
-                if size >= BLOCK_IDS:
-                    yield packed()
-                    start, size, block, held, doc_ids = start + size, 0, block + 1, [], []
-    if held:
-        yield packed()
+        for piece in by_size(batch, "text"):
+            ids, ends = encoder.encode(piece.column("text"), end_id)
+            doc_ids = piece.column("doc_id").to_pylist()
+            first = 0
+            while first < len(ends):
+                start = int(ends[first - 1]) if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_IDS, "right")))
+                code = Boundaries.encode(ends[first:last] - start)
+                row = {
+                    "part": part,
+                    "block": block,
+                    "part_start": part_start,
+                    "n_ids": int(ends[last - 1]) - start,
+                    "n_docs": code.count,
+                    "ids": ids[start : ends[last - 1]].astype("<u2").tobytes(),
+                    "low_width": code.low_width,
+                    "low": code.low,
+                    "high": code.high,
+                    "samples": code.samples,
+                    "doc_ids": doc_ids[first:last],
+                }
+                yield pa.RecordBatch.from_pylist([row], schema=BLOCK_TYPES)
+                part_start, block, first = part_start + row["n_ids"], block + 1, last
 
 
 def write_token_blocks(docs: DataFrame, path: str, shared: Broadcast, end_id: int = END_ID) -> None:
@@ -132,7 +121,7 @@ def write_token_blocks(docs: DataFrame, path: str, shared: Broadcast, end_id: in
 
     The corpus is one sequence of unsigned 16-bit ids in which ``end_id`` ends
     each document.  It is cut into parts, one for each range of doc_ids, and
-    these into blocks of about ``BLOCK_IDS`` ids; a Parquet row holds a block's
+    these into blocks of at most ``BLOCK_IDS`` ids (more for a longer document); a Parquet row holds a block's
     ids and the Elias-Fano code of its documents' ends, so any store that Spark
     reaches will do and a lost task is simply run again.  A null text has the end
     id alone; null doc_ids come first; rows with one doc_id are ordered by text.

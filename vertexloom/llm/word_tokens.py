@@ -9,13 +9,24 @@ library for new ones only.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # A worker forgets its words when it holds this many (about 250 MB).
 MOST_WORDS = 1_000_000
+MARKS = tuple(".,")
+# Letters below this character are the same in every normal form.
+LATIN_END = "\u0100"
+# Byte-level vocabularies write a byte that has no visible character in Latin-1
+# as the next free character from U+0100 on.
+SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+SHOWN_BYTES = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 
 
 def share_tokenizer(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast:
@@ -47,39 +58,103 @@ class TextEncoder:
             memory["tokenizer"].encode_special_tokens = True
             memory["words"] = {}
         self.tokenizer, self.words, self.keeps_space = memory["tokenizer"], memory["words"], keeps_space
+        self.merge = self.tokenizer.model.tokenize
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary needs ids of more than 16 bits")
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        from array import array
-
-        encode = self.tokenizer.encode_batch_fast
-        first, split = self._split(texts)
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        words = self.words
-        new = [word for word in set(chain.from_iterable(split)) if word not in words]
-        asked = [word if word[:1] == "\n" else " " + word for word in new] if self.keeps_space else new
-        for at in range(0, len(new), 20_000):
-            encoded = encode(asked[at : at + 20_000], add_special_tokens=False)
-            for word, found in zip(new[at : at + 20_000], encoded):
-                words[word] = array("H", found.ids).tobytes()
-        starts = [array("H", e.ids).tobytes() for e in encode(first, add_special_tokens=False)]
-        return [start + b"".join(map(words.__getitem__, rest)) for start, rest in zip(starts, split)]
-
-    def _split(self, texts: list[str]) -> tuple[list[str], list[list[str]]]:
-        """Each text as a first part, to be encoded as it is, and the words after it."""
+    def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, each text's followed by ``end_id``, and where each text ends.
+
+        Null counts as the empty text.
+        """
+        texts = pc.fill_null(texts, "")
+        words, alone = self._split(texts)
+        coded = words.flatten().dictionary_encode()
+        values = self._values(coded.dictionary.to_pylist())
+        lengths = np.fromiter((len(v) // 2 if v is not None else -1 for v in values), np.int64, len(values))
+        flat = np.frombuffer(b"".join(v for v in values if v), np.uint16)
+        places = coded.indices.to_numpy()
+        borders = words.offsets.to_numpy() - words.offsets[0].as_py()
+        # A text with a word that cannot stand alone is encoded whole.
+        alone[np.searchsorted(borders, np.flatnonzero(lengths[places] < 0), "right") - 1] = True
+        lengths = np.maximum(lengths, 0)
+        starts = np.cumsum(lengths) - lengths
+        taken = lengths.astype(np.int32)[places]
+        ends = np.concatenate(([0], np.cumsum(taken)))
+        ids = flat[np.repeat(starts[places] - ends[:-1], taken) + np.arange(ends[-1])]
+        ends = ends[borders]
+        if alone.any():
+            parts = [ids[a:b] for a, b in zip(ends, ends[1:])]
+            for i in np.flatnonzero(alone):
+                parts[i] = np.array(self._whole(texts[int(i)].as_py()), np.uint16)
+            ids, ends = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        return np.insert(ids, ends[1:], end_id), ends[1:] + np.arange(1, len(ends))
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _split(self, texts: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Each text's words, and which texts to encode whole.
+
+        For byte-level BPE, a text is cut at single spaces and before newlines.
+        The text's first word is marked by a carriage return, as no space
+        precedes it; texts that hold one themselves are encoded whole.
+        """
         if not self.keeps_space:
-            return [""] * len(texts), [text.split() for text in texts]
-        first, rest = [], []
-        for text in texts:
-            # Single spaces and newlines between words are where every word ends.
-            # Texts with other white space are encoded whole.
-            if " ".join(text.split()) == text.replace("\n", " "):
-                words = text.replace("\n", " \n").split(" ")
-                first.append(words[0])
-                rest.append(words[1:])
-            else:
-                first.append(text)
-                rest.append([])
-        return first, rest
+            return pc.ascii_split_whitespace(texts), np.zeros(len(texts), bool)
+        marked = pc.binary_join_element_wise("\r", pc.replace_substring(texts, "\n", " \n"), "")
+        return pc.split_pattern(marked, " "), pc.match_substring(texts, "\r").to_numpy(zero_copy_only=False).copy()
+
+    def _values(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word; None for what is a word only in its context."""
+        known = self.words
+        if len(known) > MOST_WORDS:
+            known.clear()
+        for word in words:
+            if word not in known:
+                known[word] = self._spaced(word) if self.keeps_space else self._plain(word)
+        return list(map(known.__getitem__, words))
+
+    def _plain(self, word: str) -> bytes:
+        return self._letters("", word) or self._packed(self._whole(word))
+
+    def _spaced(self, word: str) -> bytes | None:
+        lead = word[:1] if word[:1] in ("\r", "\n") else ""
+        rest = word[len(lead) :]
+        if rest.split() != [rest]:
+            return None if rest or lead != "\r" else b""
+        before = {"\r": "", "\n": "\n", "": " "}[lead]
+        return self._letters(before, rest) or self._packed(self._whole(before + rest))
+
+    def _letters(self, before: str, word: str) -> bytes | None:
+        """Ids of letters with one mark after them, merged without the tokenizer's other steps.
+
+        None for other words, in which those steps matter.
+        """
+        core, mark = (word[:-1], word[-1]) if word[-1:] in MARKS else (word, "")
+        if not core.isalpha() or max(core) >= LATIN_END:
+            return None
+        if not self.keeps_space:
+            core = core.lower()
+        shown = core if core.isascii() else core.encode().decode("latin-1").translate(SHOWN_BYTES)
+        if before == "\n":
+            found = self.merge(SHOWN_BYTES[10]) + self.merge(shown)
+        else:
+            found = self.merge(SHOWN_BYTES[32] + shown if before else shown)
+        if mark:
+            found += self.merge(mark)
+        return self._packed([token.id for token in found])
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("H", ids).tobytes()
+
+
+def by_size(batch: pa.RecordBatch, column: str, most: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``most`` bytes of text each, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    group = (np.cumsum(sizes, dtype=np.int64) - sizes) // most
+    borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(borders, borders[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
