@@ -125,10 +125,10 @@ class PreparedEdges:
 
 def auto_partitions(spark: SparkSession, edge_rows: int) -> int:
     """Partitions for a run sized to its edges: at least one per core, about
-    ``EDGES_PER_PARTITION`` edges each, at most ``spark.sql.shuffle.partitions``."""
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(cores, -(-edge_rows // EDGES_PER_PARTITION))
-    return max(1, min(default_partitions(spark), wanted))
+    ``EDGES_PER_PARTITION`` edges each.  They do not grow with the graph, so a
+    join's hash table always fits."""
+    least = min(default_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(1, least, -(-edge_rows // EDGES_PER_PARTITION))
 
 
 @dataclass
@@ -149,6 +149,12 @@ class RunResult:
     last_step: int
     pending: DataFrame | None
     state: DataFrame = field(repr=False, default=None)
+    store: TableStore | None = field(repr=False, default=None)
+
+    def close(self) -> None:
+        """Drop the tables that the run stored; ``vertices`` and ``pending`` cannot be read afterwards."""
+        if self.store is not None:
+            self.store.drop_all()
 
 
 class TableStore:
@@ -175,6 +181,10 @@ class TableStore:
         self._paths[table] = path
         return self.spark.table(table)
 
+    def drop_all(self) -> None:
+        for table in list(self._paths):
+            self.drop(table.removeprefix(f"{self.prefix}_"))
+
     def drop(self, name: str) -> None:
         """Drop a table this store wrote, with its files."""
         table = f"{self.prefix}_{name}"
@@ -271,17 +281,6 @@ def prepare_edges(
     return PreparedEdges(table=table, degrees=degrees, attributes=attributes, partitions=num_partitions)
 
 
-def _empty_messages(spark: SparkSession, value_type: T.DataType) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("dst", T.StringType()),
-            T.StructField("value", value_type),
-            T.StructField(COPIES, T.LongType()),
-        ]
-    )
-    return spark.createDataFrame([], schema)
-
-
 def send_messages(
     state: DataFrame, edges: PreparedEdges | None, program: VertexProgram, step: int
 ) -> DataFrame | None:
@@ -323,10 +322,15 @@ def combine_messages(messages: DataFrame, combiner: Combiner | PagedList) -> Dat
     copies = F.col(COPIES) if COPIES in messages.columns else F.lit(1).cast("bigint")
     if isinstance(combiner, PagedList):
         page = F.col(PAGE) if PAGE in messages.columns else F.lit(0)
+        # Repeats of one message fill pages of their own, so none exceeds the page size.
+        size, part = combiner.page_size, F.col("__part")
         pages = (
-            messages.select("dst", page.alias(PAGE), F.explode(F.array_repeat("value", copies.cast("int"))).alias("value"))
-            .groupBy("dst", PAGE)
-            .agg(F.collect_list("value").alias("values"))
+            messages.select(
+                "dst", page.alias(PAGE), "value", copies.alias(COPIES), F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / size))).alias("__part")
+            )
+            .withColumn("value", F.array_repeat("value", F.least(F.lit(size), F.col(COPIES) - part * size).cast("int")))
+            .groupBy("dst", PAGE, "__part")
+            .agg(F.flatten(F.collect_list("value")).alias("values"))
             .select("dst", combiner.reduce_page(F.col("values")).alias("page_value"))
         )
         folded = pages.groupBy("dst").agg(combiner.merge(F.col("page_value")).alias(INBOX))
@@ -494,4 +498,5 @@ def run(
         last_step=step,
         pending=send_messages(state, prepared, program, step),
         state=state,
+        store=store,
     )

@@ -49,12 +49,6 @@ class LinkGraph:
         """One row per link occurrence: ``src, dst``."""
         return self.articles.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
 
-    @property
-    def known_edges(self) -> DataFrame:
-        """Link occurrences whose target is a kept title."""
-        titles = self.articles.select(F.col("title").alias("dst"))
-        return self.edges.join(titles, "dst", "left_semi")
-
 
 def link_graph_of(lines: DataFrame, *, store: bool = True) -> LinkGraph:
     """Parse, de-duplicate and extract links; with ``store`` the kept articles and
@@ -178,14 +172,19 @@ def upsert_latest_revisions(table_dir: str, updates: DataFrame) -> DataFrame:
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = (
-        sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(root) if st.getPath().getName().startswith("v="))
+        sorted(
+            int(st.getPath().getName()[2:])
+            for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("v=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        )
         if fs.exists(root)
         else []
     )
     existing = spark.read.parquet(f"{table_dir}/v={versions[-1]}") if versions else None
     merged = merge_latest_revisions(existing, updates.select("title", "page_id", "modified", "line"))
     target = f"{table_dir}/v={(versions[-1] + 1) if versions else 0}"
-    merged.write.parquet(target)
+    merged.write.mode("overwrite").parquet(target)  # an interrupted write may have left part of it
     return spark.read.parquet(target)
 
 
@@ -250,7 +249,7 @@ def article_in_links(spark: SparkSession, folder: str) -> DataFrame:
     """``title, in_links, sources`` per kept title, zero counts included."""
     graph = link_graph_of(dump_lines(spark, folder))
     counts = (
-        graph.known_edges.groupBy("dst")
+        graph.edges.groupBy("dst")
         .agg(F.count(F.lit(1)).alias("in_links"), F.count_distinct("src").alias("sources"))
         .withColumnRenamed("dst", "title")
     )
@@ -269,12 +268,9 @@ def missing_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Red links: ``target, links, sources`` for link texts that are no kept title."""
     graph = link_graph_of(dump_lines(spark, folder))
     titles = graph.articles.select(F.col("title").alias("dst"))
-    return (
-        graph.edges.join(titles, "dst", "left_anti")
-        .groupBy("dst")
-        .agg(F.count(F.lit(1)).alias("links"), F.count_distinct("src").alias("sources"))
-        .withColumnRenamed("dst", "target")
-    )
+    # Counted before the titles are joined, so a hub is one row there.
+    counts = graph.edges.groupBy("dst").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("src").alias("sources"))
+    return counts.join(titles, "dst", "left_anti").withColumnRenamed("dst", "target")
 
 
 def linkless_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,7 +507,7 @@ def high_rank_articles(spark: SparkSession, folder: str) -> DataFrame:
 def hops_from_title(graph: LinkGraph, title: str) -> DataFrame:
     """Fewest hops from ``title`` to every kept title: ``title, hops``."""
     start = graph.vertices.where(F.col("id") == F.lit(title))
-    result = distances.hop_counts(graph.vertices, graph.known_edges, start, validate=False)
+    result = distances.hop_counts(graph.vertices, graph.edges, start, validate=False)
     return result.vertices.select(F.col("id").alias("title"), F.col("dist").alias("hops"))
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from vertexloom.operators import superstep as ss
 from vertexloom.operators.combiners import min_of
+from vertexloom.operators.components import connected_components
+from vertexloom.session import stash
 
 
 def checked_add(a: Column, b: Column) -> Column:
@@ -119,56 +121,26 @@ def hop_counts(
     )
 
 
-def component_program() -> ss.VertexProgram:
-    """Min-label propagation: every vertex adopts the least id it hears of."""
-
-    def update(step: int) -> dict[str, Column]:
-        new = F.least(F.col("component"), F.col(ss.INBOX))
-        return {
-            "component": new,
-            "changed": (new != F.col("component")) | F.lit(step == 0),
-            "active": F.lit(False),
-        }
-
-    return ss.VertexProgram(
-        state=["component", "changed"],
-        combiner=min_of(),
-        update=update,
-        send=lambda step: F.col("changed"),
-        message=lambda step: F.col("component"),
-        stats=lambda step: {"changed": F.count_if(F.col("changed")).cast("bigint")},
-    )
-
-
 def weakly_connected_components(
     vertices: DataFrame,
     edges: DataFrame,
     *,
-    num_partitions: int | None = None,
-    max_steps: int | None = None,
     validate: bool = True,
-) -> ss.RunResult:
-    """Label each vertex with the least id of its weakly connected component.
+) -> DataFrame:
+    """Label each vertex with the least id of its weakly connected component: ``id, component``.
 
-    Edges count in both directions and only between two vertices.
+    Edges count in both directions and only between two vertices.  The number
+    of rounds grows with the logarithm of the graph's size, not with its diameter.
     """
+    if validate:
+        ss.check_unique_ids(vertices)
     ids = vertices.select("id")
-    known = (
+    # Stored before any grouping, so that a hub's join task can be split.
+    known = stash(
         edges.select("src", "dst")
         .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    )
-    both = known.unionByName(known.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    state = vertices.select(
-        "id", F.col("id").alias("component"), F.lit(True).alias("changed"), F.lit(False).alias("active")
-    )
-    limit = max_steps if max_steps is not None else vertices.count() + 1
-    return ss.run(
-        state,
-        both,
-        component_program(),
-        until_quiet=True,
-        max_steps=limit,
-        num_partitions=num_partitions,
-        validate=validate,
+        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"),
+        "known-edges",
     )
+    found = connected_components(known, "src", "dst")
+    return ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

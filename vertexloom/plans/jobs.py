@@ -2,9 +2,9 @@
 
 Run from the command line with ``spark-submit``::
 
-    spark-submit -m vertexloom.plans.jobs article-rank --input DUMP --threshold 0.001 \\
+    spark-submit vertexloom/plans/jobs.py article-rank --input DUMP --threshold 0.001 \\
         --partitions 2000 --mode combined --output OUT [--strict]
-    spark-submit -m vertexloom.plans.jobs distances --input GRAPH --partitions 2000 \\
+    spark-submit vertexloom/plans/jobs.py distances --input GRAPH --partitions 2000 \\
         --output OUT [--strict]
 
 Inputs are text files (one record per line) or a Parquet table with a

@@ -30,13 +30,10 @@ def arcs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "link_arcs")
 
 
-def rank_edges(node_table: DataFrame, arc_table: DataFrame) -> DataFrame:
-    """Rank edges: arcs with a target whose source is a node, every row counted."""
-    ids = node_table.select(F.col("node_id").alias("src"))
-    return (
-        arc_table.where(F.col("dst_id").isNotNull())
-        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
-        .join(ids, "src", "left_semi")
+def rank_edges(arc_table: DataFrame) -> DataFrame:
+    """Rank edges: arcs with a target, every row counted.  Those of unknown sources never send."""
+    return arc_table.where(F.col("dst_id").isNotNull()).select(
+        F.col("src_id").alias("src"), F.col("dst_id").alias("dst")
     )
 
 
@@ -56,7 +53,7 @@ def rank_run(
     vertices = node_table.select(F.col("node_id").alias("id"))
     return pagerank.pagerank(
         vertices,
-        rank_edges(node_table, arc_table),
+        rank_edges(arc_table),
         last_step=last_step,
         until_quiet=until_quiet,
         collect_history=collect_history,
@@ -154,8 +151,8 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     edges = arcs(spark, folder).where(F.col("dst_id").isNotNull()).select(
         F.col("src_id").alias("src"), F.col("dst_id").alias("dst")
     )
-    result = distances.weakly_connected_components(node_table.select(F.col("node_id").alias("id")), edges)
-    return result.vertices.select(F.col("id").alias("node_id"), "component")
+    found = distances.weakly_connected_components(node_table.select(F.col("node_id").alias("id")), edges)
+    return found.select(F.col("id").alias("node_id"), "component")
 
 
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,11 +288,14 @@ def heavy_link_targets(spark: SparkSession, folder: str, share: float = 0.01) ->
     return counts.where(F.col("links") >= F.lit(share * n))
 
 
-def arc_table_clean_of(arc_table: DataFrame, out_dir: str | None = None, buckets: int | None = None) -> DataFrame:
+def arc_table_clean_of(
+    arc_table: DataFrame, out_dir: str | None = None, buckets: int | None = None, name: str | None = None
+) -> DataFrame:
     """One row per (src, dst): ``src_id, dst_id, arcs, min_weight, first_seen, last_seen``.
 
     When ``out_dir`` is given the table is written there bucketed by
-    ``src_id`` so later runs can join on the source without a shuffle.
+    ``src_id`` so later runs can join on the source without a shuffle; they
+    find it in the catalog as ``name`` (by default a new one).
     """
     clean = (
         arc_table.where(F.col("dst_id").isNotNull())
@@ -310,8 +310,9 @@ def arc_table_clean_of(arc_table: DataFrame, out_dir: str | None = None, buckets
     if out_dir is not None:
         spark = arc_table.sparkSession
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        name = f"arc_table_clean_{uuid.uuid4().hex[:12]}"
-        clean.write.format("parquet").bucketBy(n, "src_id").sortBy("src_id").option(
+        name = name or f"arc_table_clean_{uuid.uuid4().hex[:12]}"
+        # One task for each bucket writes one file for it.
+        clean.repartition(n, "src_id").write.format("parquet").bucketBy(n, "src_id").sortBy("src_id").option(
             "path", out_dir
         ).saveAsTable(name)
         return spark.table(name)

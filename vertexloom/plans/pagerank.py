@@ -120,7 +120,9 @@ def pagerank(
     if n is None:
         n = float(vertices.count())
     if n <= 0:
-        raise ValueError("ranking needs N > 0")
+        if n < 0 or not vertices.isEmpty():
+            raise ValueError("ranking needs N > 0")
+        n = 1.0  # no vertices, no ranks
     program = rank_program(n, whole_inbox=whole_inbox, track_halt=track_halt, track_change=track_change)
     start = (
         state

@@ -11,8 +11,6 @@ rejected: it can be quarantined, or it fails the run in strict mode.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from vertexloom.functions.text import decode_body, field, split_fields
 from vertexloom.session import spread
 
 MIN_FIELDS = 4
-MODIFIED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+MODIFIED_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"  # X reads the Z as UTC, whatever the session's zone
 
 
 class RejectedLinesError(ValueError):
@@ -88,8 +86,8 @@ def kept_articles(lines: DataFrame) -> DataFrame:
     return (
         accepted_articles(lines)
         .groupBy("title")
-        .agg(F.min(F.struct("line", "body")).alias("kept"), F.count(F.lit(1)).alias("copies"))
-        .select("title", "kept.line", "kept.body", "copies")
+        .agg(F.min("line").alias("line"), F.count(F.lit(1)).alias("copies"))
+        .select("title", "line", decode_body(field(split_fields(F.col("line")), 3)).alias("body"), "copies")
     )
 
 
@@ -127,18 +125,6 @@ def latest_revisions(lines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class ArticleGraph:
-    """Parsed link graph of a dump.
-
-    ``articles``: one row per kept title with ``title, links, malformed, null_body, copies``.
-    ``links``: one row per link occurrence ``src, dst`` (exploded, repeats kept).
-    """
-
-    articles: DataFrame
-    links: DataFrame
-
-
 def article_links(kept: DataFrame) -> DataFrame:
     """Extract links of kept articles: ``title, links, malformed, null_body, copies``."""
     parsed = kept.select(
@@ -150,10 +136,3 @@ def article_links(kept: DataFrame) -> DataFrame:
     return parsed.select(
         "title", "parsed.links", "parsed.malformed", "null_body", "copies"
     )
-
-
-def article_graph(lines: DataFrame) -> ArticleGraph:
-    """Kept articles with their links, and the exploded link occurrences."""
-    articles = article_links(kept_articles(lines))
-    occurrences = articles.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
-    return ArticleGraph(articles=articles, links=occurrences)

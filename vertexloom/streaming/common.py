@@ -14,7 +14,6 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
 
@@ -22,12 +21,15 @@ BATCH = "batch"
 def stream_table(
     spark: SparkSession, folder: str, name: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files ``<folder>/<name>*.parquet`` (new files arrive over time)."""
+    """Stream the Parquet files of a table (new files arrive over time).
+
+    The table is every ``<folder>/<name>*.parquet``, each a file or a folder of part files.
+    """
     schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -36,11 +38,11 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """All batches written under ``out_dir`` (with a ``batch`` column), or none."""
-    try:
+    """All batches written under ``out_dir`` (with a ``batch`` column); no rows if none was."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.read.parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} int")
+    return spark.createDataFrame([], f"{schema}, {BATCH} int")
 
 
 def run_until_caught_up(
