@@ -213,7 +213,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         "text-groups",
     )
 
-    sets = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+    # The texts that meet others grow with the corpus, so their ids are never broadcast.
+    met_ids = groups.select("doc_id").distinct().hint("merge")
+    sets = texts.join(met_ids, "doc_id", "left_semi").mapInArrow(
         _tokens, "doc_id long, tokens binary"
     )
     links = (
