@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# A worker forgets its words when it holds this many (about 250 MB).
-MOST_WORDS = 1_000_000
+# A worker forgets its words when it holds this many (about 130 MB).
+MOST_WORDS = 600_000
 MARKS = tuple(".,")
 # Letters below this character are the same in every normal form.
 LATIN_END = "\u0100"
@@ -150,7 +150,7 @@ class TextEncoder:
         return array("H", ids).tobytes()
 
 
-def by_size(batch: pa.RecordBatch, column: str, most: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def by_size(batch: pa.RecordBatch, column: str, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most`` bytes of text each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // most
