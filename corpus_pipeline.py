@@ -45,7 +45,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in pieces, with each piece's sequence and place in it."""
-    pieces = token_pieces(docs, share_tokenizer(spark, "word_bpe_49k.json"))
+    # Workers that earlier stages used hold little more memory.
+    shared = share_tokenizer(spark, "word_bpe_49k.json", most_words=150_000)
+    pieces = token_pieces(docs, shared, batch_bytes=1 << 21)
     return pack(stash(pieces, "token-pieces"))
 
 

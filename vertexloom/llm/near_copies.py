@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.llm.ranking import unit_hash
 from vertexloom.llm.text_hashes import U, mixed, shingles, text_bytes
+from vertexloom.llm.word_tokens import by_size
 from vertexloom.operators.components import connected_components
 from vertexloom.session import read_table, stash
 
@@ -27,7 +28,7 @@ GROUP_ROWS = 2048
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in by_size(whole, "text")):
         data, borders = text_bytes(batch.column("text"))
         found = [shingles(data[a:b], WIDTH) for a, b in zip(borders, borders[1:])]
         yield pa.RecordBatch.from_arrays(
@@ -42,7 +43,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in by_size(whole, "text")):
         data, borders = text_bytes(batch.column("text"))
         found = [np.unique((shingles(data[a:b], WIDTH) >> U(32)).astype(np.uint32)) for a, b in zip(borders, borders[1:])]
         yield pa.RecordBatch.from_arrays(

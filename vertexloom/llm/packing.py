@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexloom.llm.ranking import unit_hash, with_ranks
-from vertexloom.llm.word_tokens import TextEncoder, by_size, share_tokenizer
+from vertexloom.llm.word_tokens import BATCH_BYTES, TextEncoder, by_size, share_tokenizer
 from vertexloom.session import read_table, stash
 
 CAPACITY = 4096
@@ -27,11 +27,11 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, with_ids: bool
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, with_ids: bool, batch_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(shared, keeps_space=False)
     for batch in batches:
-        for part in by_size(batch, "text"):
+        for part in by_size(batch, "text", batch_bytes):
             ids, ends = encoder.encode(part.column("text"), END_ID)
             ids = ids.astype("<u4")
             rows = []
@@ -44,16 +44,21 @@ def _pieces(
 
 
 def token_pieces(
-    docs: DataFrame, shared: Broadcast, capacity: int = CAPACITY, with_ids: bool = True
+    docs: DataFrame,
+    shared: Broadcast,
+    capacity: int = CAPACITY,
+    with_ids: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The ids of each text and an end id, in pieces of ``capacity`` ids; the last may be shorter.
 
     Columns: doc_id, piece (from 0), start (the document's ids before it),
     length, ids_crc32 and ids (null unless ``with_ids``).  A null text has the end
-    id alone.  Columns other than doc_id and text are not read.
+    id alone.  Columns other than doc_id and text are not read.  ``batch_bytes`` is
+    how much text a worker encodes at once.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(lambda batches: _pieces(batches, shared, capacity, with_ids), PIECE_SCHEMA)
+    return texts.mapInArrow(lambda batches: _pieces(batches, shared, capacity, with_ids, batch_bytes), PIECE_SCHEMA)
 
 
 def best_fit_runs(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# A worker forgets its words when it holds this many (about 130 MB).
-MOST_WORDS = 600_000
+# A worker forgets its words when it holds this many (about 220 MB).
+MOST_WORDS = 1_000_000
+BATCH_BYTES = 1 << 23
 MARKS = tuple(".,")
 # Letters below this character are the same in every normal form.
 LATIN_END = "\u0100"
@@ -29,15 +30,20 @@ SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 SHOWN_BYTES = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 
 
-def share_tokenizer(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast:
+def share_tokenizer(
+    spark: SparkSession, file: str, folder: str | None = None, most_words: int = MOST_WORDS
+) -> Broadcast:
     """Send a tokenizer file (of ``folder``, by default $TOKENIZER_DIR) to all workers.
 
+    ``most_words`` bounds what each worker process remembers; fewer words take
+    less memory and more time, and change no result.
+
     The broadcast dictionary also serves as each worker process's memory, which
     lasts from task to task.  The file is a few MB and need only exist where
     this function is called.
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), "rb") as opened:
-        return spark.sparkContext.broadcast({"file": opened.read()})
+        return spark.sparkContext.broadcast({"file": opened.read(), "most_words": most_words})
 
 
 class TextEncoder:
@@ -58,6 +64,7 @@ class TextEncoder:
             memory["tokenizer"].encode_special_tokens = True
             memory["words"] = {}
         self.tokenizer, self.words, self.keeps_space = memory["tokenizer"], memory["words"], keeps_space
+        self.most_words = memory["most_words"]
         self.merge = self.tokenizer.model.tokenize
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary needs ids of more than 16 bits")
@@ -70,14 +77,13 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         words, alone = self._split(texts)
         coded = words.flatten().dictionary_encode()
-        values = self._values(coded.dictionary.to_pylist())
-        lengths = np.fromiter((len(v) // 2 if v is not None else -1 for v in values), np.int64, len(values))
-        flat = np.frombuffer(b"".join(v for v in values if v), np.uint16)
+        values, bound = self._values(coded.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, values), np.int64, len(values)) // 2
+        flat = np.frombuffer(b"".join(values), np.uint16)
         places = coded.indices.to_numpy()
         borders = words.offsets.to_numpy() - words.offsets[0].as_py()
-        # A text with a word that cannot stand alone is encoded whole.
-        alone[np.searchsorted(borders, np.flatnonzero(lengths[places] < 0), "right") - 1] = True
-        lengths = np.maximum(lengths, 0)
+        if bound:  # a text with a word that cannot stand alone is encoded whole
+            alone[np.searchsorted(borders, np.flatnonzero(np.isin(places, bound)), "right") - 1] = True
         starts = np.cumsum(lengths) - lengths
         taken = lengths.astype(np.int32)[places]
         ends = np.concatenate(([0], np.cumsum(taken)))
@@ -105,15 +111,23 @@ class TextEncoder:
         marked = pc.binary_join_element_wise("\r", pc.replace_substring(texts, "\n", " \n"), "")
         return pc.split_pattern(marked, " "), pc.match_substring(texts, "\r").to_numpy(zero_copy_only=False).copy()
 
-    def _values(self, words: list[str]) -> list[bytes | None]:
-        """The ids of each word; None for what is a word only in its context."""
-        known = self.words
-        if len(known) > MOST_WORDS:
+    def _values(self, words: list[str]) -> tuple[list[bytes], list[int]]:
+        """The ids of each word, and the places of those that are words only in their context."""
+        known, bound = self.words, []
+        if len(known) > self.most_words:
             known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._spaced(word) if self.keeps_space else self._plain(word)
-        return list(map(known.__getitem__, words))
+        values = list(map(known.get, words))
+        for i, value in enumerate(values):
+            if value is None:
+                word = words[i]
+                value = self._spaced(word) if self.keeps_space else self._plain(word)
+                if value is None:
+                    bound.append(i)
+                    value = b""
+                else:
+                    known[word] = value
+                values[i] = value
+        return values, bound
 
     def _plain(self, word: str) -> bytes:
         return self._letters("", word) or self._packed(self._whole(word))
@@ -150,7 +164,7 @@ class TextEncoder:
         return array("H", ids).tobytes()
 
 
-def by_size(batch: pa.RecordBatch, column: str, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def by_size(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most`` bytes of text each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // most
