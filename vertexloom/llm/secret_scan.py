@@ -71,7 +71,12 @@ def random_part(candidate: Column, least: Column) -> Column:
     and the one that enters, never computed anew.  ``first`` is -1 if no window
     counts.
     """
-    codes = F.transform(F.split(candidate, ""), F.ascii)
+    # A lambda's argument is computed once; any other expression, at every step.
+    given = F.array(F.struct(F.transform(F.split(candidate, ""), F.ascii).alias("codes"), least.alias("least")))
+    return F.get(F.transform(given, lambda x: _random_part(x["codes"], x["least"])), F.lit(0))
+
+
+def _random_part(codes: Column, least: Column) -> Column:
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
 
     def step(state: Column, move: Column) -> Column:
@@ -97,7 +102,7 @@ def random_part(candidate: Column, least: Column) -> Column:
         F.lit(-1).alias("last"),
     )
     return F.aggregate(
-        F.sequence(F.lit(0), 2 * F.length(candidate) - 1),
+        F.sequence(F.lit(0), 2 * F.size(codes) - 1),
         start,
         step,
         lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")),
@@ -148,16 +153,12 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Columns named ``base`` or ``secrets`` are replaced.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    assigned_values = F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2))
     assigned = F.filter(
-        F.transform(
-            found(text, ASSIGNED, "assign"),
-            lambda span, i: F.struct(span.alias("span"), F.length(F.get(assigned_values, i)).alias("length")),
-        ),
-        lambda x: x["length"] >= LEAST_ASSIGNED,
+        found(text, ASSIGNED, "assign"),
+        lambda span: F.length(F.regexp_extract(span["match"], ASSIGNED, 2)) >= LEAST_ASSIGNED,
     )
     access = F.filter(found(text, ACCESS_KEY, "access"), lambda s: F.length(s["match"]) >= LEAST_ACCESS_KEY)
-    base = F.concat(F.transform(assigned, lambda x: x["span"]), access, found(text, HEX, "hex"))
+    base = F.concat(assigned, access, found(text, HEX, "hex"))
     return docs.withColumns({"base": base, "secrets": random_strings(text)}).withColumn(
         "secrets", F.concat("base", "secrets")
     )
