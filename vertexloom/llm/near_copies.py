@@ -133,7 +133,54 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links()
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
+def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the texts that meet in a part of a group: (key, part, doc_id) gives (a, b)."""
+    # The texts that meet others grow with the corpus, so their ids are never broadcast.
+    met = groups.select("doc_id").distinct().hint("merge")
+    sets = texts.join(met, "doc_id", "left_semi").mapInArrow(_tokens, "doc_id long, tokens binary")
+    return (
+        groups.join(sets, "doc_id")
+        .repartition("key", "part")
+        .sortWithinPartitions("key", "part")
+        .mapInArrow(_compared, "a long, b long")
+    )
+
+
+def _still_apart(long_lists: DataFrame, found: DataFrame, group_rows: int) -> DataFrame:
+    """Groups in which the texts of a long list meet those that no link joins to them yet.
+
+    ``long_lists`` has (key, texts, doc_id), ``found`` the components so far.  In each list, the
+    texts outside its largest component meet all others: both are dealt into parts,
+    and every pair of parts is a group.  A list that is one component gives no rows.
+    """
+    rows = stash(
+        long_lists.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "key", "texts", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        ),
+        "long-lists",
+    )
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
+    split = (
+        sizes.groupBy("key")
+        .agg(F.max_by("component", "size").alias("largest"), (F.sum("size") - F.max("size")).alias("others"))
+        .where("others > 0")
+    )
+    all_parts, other_parts = (F.ceil(2 * F.col(c) / group_rows) for c in ("texts", "others"))
+    own = F.floor(unit_hash(F.col("key"), F.col("doc_id")) * all_parts)
+    own_other = F.floor(unit_hash(F.col("doc_id"), F.col("key")) * other_parts)
+
+    def every(count):
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    rows = rows.join(split, "key")
+    everyone = rows.select("key", "doc_id", all_parts.alias("parts"), own.alias("x"), every(other_parts).alias("y"))
+    others = rows.where("component <> largest").select(
+        "key", "doc_id", all_parts.alias("parts"), own_other.alias("y"), every(all_parts).alias("x")
+    )
+    return everyone.unionByName(others).select("key", F.expr("y * parts + x").alias("part"), "doc_id").distinct()
+
+
+def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Every text's number of distinct word 5-grams and its group of near copies.
 
     ``docs`` needs doc_id (long) and text; more columns are not read.  Two texts are
@@ -149,9 +196,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     3. Tokens in up to ``RARE`` prefixes are indexed alone; pairs that meet there and
        can still reach ``SHARED`` are kept.
     4. Texts with ``SHARED`` or more frequent tokens are indexed by combinations of these.
-       Longer lists than ``GROUP_ROWS`` are dealt into parts at random, anew for each combination.
+       Longer lists than ``group_rows`` are dealt into parts at random, anew for each combination.
     5. Texts that meet are compared by their whole sets.  Only links that
        connect them are returned, so large groups do not give all their pairs.
+    6. Where a longer list is not one component by then, the texts outside its largest
+       component are compared with the whole list, part by part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_shingles long, whole long, prefix array<long>"
@@ -206,7 +255,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         "token-combinations",
     )
     lists = combined.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    part = F.floor(unit_hash(F.col("key"), F.col("doc_id")) * F.ceil(F.col("texts") / GROUP_ROWS))
+    part = F.floor(unit_hash(F.col("key"), F.col("doc_id")) * F.ceil(F.col("texts") / group_rows))
     groups = stash(
         stars.select("key", F.lit(-1).cast("long").alias("part"), "doc_id").unionByName(
             combined.join(lists, "key").select("key", part.cast("long").alias("part"), "doc_id")
@@ -214,19 +263,13 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         "text-groups",
     )
 
-    # The texts that meet others grow with the corpus, so their ids are never broadcast.
-    met_ids = groups.select("doc_id").distinct().hint("merge")
-    sets = texts.join(met_ids, "doc_id", "left_semi").mapInArrow(
-        _tokens, "doc_id long, tokens binary"
-    )
-    links = (
-        groups.join(sets, "doc_id")
-        .repartition("key", "part")
-        .sortWithinPartitions("key", "part")
-        .mapInArrow(_compared, "a long, b long")
-    )
-    found = connected_components(links, "a", "b").withColumnRenamed("id", "first")
-    return members.join(found, "first", "left").select(
+    found = connected_components(_links(groups, texts), "a", "b")
+    long_lists = combined.join(lists.where(F.col("texts") > group_rows), "key")
+    apart = stash(_still_apart(long_lists, found, group_rows), "texts-apart")
+    if not apart.isEmpty():
+        known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        found = connected_components(known.unionByName(_links(apart, texts)), "a", "b")
+    return members.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )
 
