@@ -139,7 +139,8 @@ def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     met = groups.select("doc_id").distinct().hint("merge")
     sets = texts.join(met, "doc_id", "left_semi").mapInArrow(_tokens, "doc_id long, tokens binary")
     return (
-        groups.join(sets, "doc_id")
+        groups.select("key", "part", "doc_id")
+        .join(sets, "doc_id")
         .repartition("key", "part")
         .sortWithinPartitions("key", "part")
         .mapInArrow(_compared, "a long, b long")
@@ -257,14 +258,14 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     lists = combined.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     part = F.floor(unit_hash(F.col("key"), F.col("doc_id")) * F.ceil(F.col("texts") / group_rows))
     groups = stash(
-        stars.select("key", F.lit(-1).cast("long").alias("part"), "doc_id").unionByName(
-            combined.join(lists, "key").select("key", part.cast("long").alias("part"), "doc_id")
+        stars.select("key", F.lit(-1).cast("long").alias("part"), "doc_id", F.lit(0).cast("long").alias("texts")).unionByName(
+            combined.join(lists, "key").select("key", part.cast("long").alias("part"), "doc_id", "texts")
         ),
         "text-groups",
     )
 
     found = connected_components(_links(groups, texts), "a", "b")
-    long_lists = combined.join(lists.where(F.col("texts") > group_rows), "key")
+    long_lists = groups.where(F.col("texts") > group_rows)
     apart = stash(_still_apart(long_lists, found, group_rows), "texts-apart")
     if not apart.isEmpty():
         known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
