@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from vertexloom.operators import superstep as ss
 from vertexloom.plans import link_graph, programs
 
 
@@ -31,3 +32,22 @@ def test_python_combiner_equals_builtin(spark, odd):
             assert (n, t, m, mail) == (*agg[node], True)
         else:
             assert (n, t, m, mail) == (0, 0, None, False)
+
+
+def test_python_program_keeps_64_bit_values(spark):
+    big = 2**53
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    edges = spark.createDataFrame([(1, 2, 1)], "src long, dst long, weight long")
+    state = ids.selectExpr("id", "cast(null as bigint) dist", "false changed", "false active")
+    seeds = spark.createDataFrame([(1, big)], "dst long, value long")
+    result = ss.run(state, edges, programs.python_distance_program(), messages=seeds, until_quiet=True)
+    assert {r.id: r.dist for r in result.vertices.collect()} == {1: big, 2: big + 1, 3: None}
+
+
+def test_links_of_no_weight_give_a_tree(spark):
+    ids = spark.createDataFrame([(1,), (10,), (20,)], "id long")
+    edges = spark.createDataFrame([(10, 20, 1), (20, 1, 0), (1, 20, 0)], "src long, dst long, weight long")
+    tree = programs.shortest_path_tree(ids, edges, spark.createDataFrame([(10, 0)], "id long, start long"))
+    assert {r.node_id: (r.dist, r.via, r.path) for r in tree.collect()} == {
+        10: (0, None, []), 20: (1, 10, [10]), 1: (1, 20, [10, 20]),
+    }

@@ -2,7 +2,7 @@
 
 Spark still partitions, shuffles and joins everything; only the per-vertex
 ``compute`` (or the per-message fold) runs in Python, on Arrow batches via
-``mapInPandas`` / ``applyInPandas``.  Prefer column programs
+``mapInArrow`` / ``mapInPandas`` / ``applyInPandas``.  Prefer column programs
 (:class:`~vertexloom.operators.superstep.VertexProgram`): they stay inside
 whole-stage code generation.
 
@@ -22,12 +22,15 @@ from dataclasses import dataclass
 from typing import Any, Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vertexloom.operators import superstep as ss
 
+NULLABLE_INTEGERS = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
 
 @dataclass
 class PandasVertexProgram(ss.VertexProgram):
@@ -44,19 +47,19 @@ class PandasVertexProgram(ss.VertexProgram):
         names = ["id", *self.state, "active", *carry]
         schema = T.StructType([joined.schema[n] for n in names])
         compute = self.compute
-        state = list(self.state)
-
-        def run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in batches:
-                out = compute(frame, step)
-                result = pd.DataFrame({"id": frame["id"].to_numpy()})
-                for name in state + ["active"]:
-                    result[name] = out[name].to_numpy()
-                for name in carry:
-                    result[name] = frame[name].to_numpy()
-                yield result
-
-        return joined.mapInPandas(run_batches, schema)
+        computed = [*self.state, "active"]
+
+        def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                # Integers with nulls stay integers, so 64-bit values are exact.
+                out = compute(batch.to_pandas(types_mapper=NULLABLE_INTEGERS.get), step)
+                columns = [
+                    pa.array(out[name], batch.schema.field(name).type, from_pandas=True) if name in computed else batch.column(name)
+                    for name in names
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+        return joined.mapInArrow(run_batches, schema)
 
 
 @dataclass(frozen=True)

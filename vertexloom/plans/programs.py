@@ -14,7 +14,6 @@ These queries show the three ways to extend the engine:
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,17 +42,9 @@ def _link_graph_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 def pandas_distance_update(frame: pd.DataFrame, step: int) -> pd.DataFrame:
     """Relaxation step in pandas: keep the least of the distance and the inbox."""
-    dist = frame["dist"].astype("Float64")
-    inbox = frame["inbox"].astype("Float64")
-    new = dist.where(inbox.isna() | (dist.notna() & (dist <= inbox)), inbox)
-    changed = ~((new == dist).fillna(False) | (new.isna() & dist.isna()))
-    return pd.DataFrame(
-        {
-            "dist": new.astype("Int64"),
-            "changed": changed.astype(bool),
-            "active": np.zeros(len(frame), dtype=bool),
-        }
-    )
+    dist, inbox = frame["dist"], frame["inbox"]
+    closer = ((inbox < dist).fillna(False) | (dist.isna() & inbox.notna())).astype(bool)
+    return pd.DataFrame({"dist": dist.mask(closer, inbox), "changed": closer, "active": False})
 
 
 def python_distance_program() -> PandasVertexProgram:
@@ -116,7 +107,8 @@ def python_combiner(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-PATH_TYPE = "struct<dist:bigint,via:bigint,path:array<bigint>>"
+# Compared field by field.  As every link adds a hop, no way along links of weight 0 leads back to itself.
+PATH_TYPE = "struct<dist:bigint,hops:int,via:bigint,path:array<bigint>>"
 
 
 def _better(a: Column, b: Column) -> Column:
@@ -138,6 +130,7 @@ def path_tree_program() -> ss.VertexProgram:
         send=lambda step: F.col("changed"),
         message=lambda step: F.struct(
             (F.col("best.dist") + F.col("weight")).alias("dist"),
+            (F.col("best.hops") + 1).alias("hops"),
             F.col("id").alias("via"),
             F.concat(F.col("best.path"), F.array(F.col("id"))).alias("path"),
         ),
@@ -145,18 +138,25 @@ def path_tree_program() -> ss.VertexProgram:
 
 
 def struct_payload_program(spark: SparkSession, folder: str) -> DataFrame:
-    """Shortest-path tree from the start nodes: ``node_id, dist, via, path``.
+    """Shortest-path tree from the start nodes: ``node_id, dist, via, path``."""
+    return shortest_path_tree(*_link_graph_inputs(spark, folder))
+
 
-    Ties at equal distance go to the smaller predecessor, then the smaller path.
+def shortest_path_tree(ids: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``node_id, dist, via, path`` over ``edges`` (``src, dst, weight``) from ``starts`` (``id, start``).
+
+    Ties at equal distance go to the fewest links, the smaller predecessor, then the smaller path.
     """
-    ids, edges, starts = _link_graph_inputs(spark, folder)
     state = ids.select(
         "id", F.lit(None).cast(PATH_TYPE).alias("best"), F.lit(False).alias("changed"), F.lit(False).alias("active")
     )
     seeds = starts.select(
         F.col("id").alias("dst"),
         F.struct(
-            F.col("start").alias("dist"), F.lit(None).cast("bigint").alias("via"), F.array().cast("array<bigint>").alias("path")
+            F.col("start").alias("dist"),
+            F.lit(0).alias("hops"),
+            F.lit(None).cast("bigint").alias("via"),
+            F.array().cast("array<bigint>").alias("path"),
         ).alias("value"),
     )
     result = ss.run(state, edges, path_tree_program(), messages=seeds, until_quiet=True, max_steps=ids.count() + 1)
