@@ -1,7 +1,10 @@
 """User programs: pandas and struct programs equal the column programs they restate."""
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
+from models import read_rows
 from vertexloom.operators import superstep as ss
 from vertexloom.plans import link_graph, programs
 
@@ -34,14 +37,106 @@ def test_python_combiner_equals_builtin(spark, odd):
             assert (n, t, m, mail) == (0, 0, None, False)
 
 
-def test_python_program_keeps_64_bit_values(spark):
-    big = 2**53
+def regions(ids, edges, starts):
+    """Nearest start of each node by plain relaxation, and the number of nodes that each start leads."""
+    best = {n: (starts[n], n) for n in ids if n in starts}
+    changed = True
+    while changed:
+        changed = False
+        for src, dst, weight in edges:
+            if src in best and dst in ids:
+                new = (best[src][0] + weight, best[src][1])
+                if dst not in best or new < best[dst]:
+                    best[dst], changed = new, True
+    led = Counter(source for _, source in best.values())
+    return {n: (*best.get(n, (None, None)), led[n]) for n in ids}
+
+
+def test_regions_of_large_ids_and_distances(spark):
+    big = 2**53 + 1
+    ids = [big + i for i in range(8)] + [5]
+    edges = [(big + i, big + i + 1, 1 + i % 2) for i in range(6)] + [(big + 6, big + 2, 0), (big, big, 3), (big, big + 1, 1), (big + 4, 99, 1)]
+    starts = {big: big, big + 5: big, 77: 0}
+    got = programs.start_regions(
+        spark.createDataFrame([(i,) for i in ids], "id long"),
+        spark.createDataFrame(edges, "src long, dst long, weight long"),
+        spark.createDataFrame(list(starts.items()), "id long, start long"),
+    )
+    assert {r.node_id: (r.dist, r.source_id, r.members) for r in got.collect()} == regions(ids, edges, starts)
+
+
+def test_regions_of_the_link_graph(spark, small):
+    ids = {r["node_id"] for r in read_rows(small, "link_nodes")}
+    edges = [(r["src_id"], r["dst_id"], r["weight"]) for r in read_rows(small, "link_arcs") if None not in (r["dst_id"], r["weight"])]
+    starts = {}
+    for r in read_rows(small, "source_nodes"):
+        starts[r["node_id"]] = min(r["start_dist"], starts.get(r["node_id"], r["start_dist"]))
+    got = programs.python_vertex_program(spark, small)
+    assert {r.node_id: (r.dist, r.source_id, r.members) for r in got.collect()} == regions(ids, edges, starts)
+
+
+def links_past_redirects(nodes, arcs):
+    """Links between pages, each redirect followed one step at a time."""
+    redirect = {n: bool(r) for n, r in nodes}
+    latest = {}
+    for src, dst, seen in arcs:
+        if dst is not None and (src not in latest or (seen, -dst) > latest[src]):
+            latest[src] = (seen, -dst)
+
+    def final(node):
+        met = set()
+        while redirect.get(node) and node not in met and node in latest:
+            met.add(node)
+            node = -latest[node][1]
+        return node if redirect.get(node) is False else None
+
+    found = defaultdict(lambda: [0, 0])
+    for src, dst, _ in arcs:
+        if redirect.get(src) is False and dst is not None and final(dst) is not None:
+            found[src, final(dst)][0] += 1
+            found[src, final(dst)][1] += redirect[dst]
+    return {key: tuple(counts) for key, counts in found.items()}
+
+
+def test_links_bypass_chains_and_loops_of_redirects(spark):
+    b = 2**53
+    nodes = [(b + 1, None), (b + 3, False), *[(i, True) for i in range(10, 20)], (30, True), (31, True), (32, True), (40, True), (41, True)]
+    chain = [(i, i + 1) for i in range(10, 19)] + [(19, b + 3)]
+    # 30 and 31 form a loop, 32 leads nowhere, 40 to an unknown node, 41 into the loop.
+    pairs = chain + [(30, 31), (31, 30), (32, None), (40, 999), (41, 30)]
+    pairs += [(b + 1, 10), (b + 1, 10), (b + 1, 15), (b + 1, b + 3), (b + 3, 12), (b + 1, 41), (b + 1, 32), (b + 1, 40), (888, b + 3), (b + 1, None)]
+    arcs = [(src, dst, i) for i, (src, dst) in enumerate(pairs)] + [(10, b + 1, -1)]
+    got = programs.bypass_redirects(
+        spark.createDataFrame(nodes, "node_id long, redirect boolean").selectExpr("node_id", "struct(redirect) props"),
+        spark.createDataFrame(arcs, "src_id long, dst_id long, seen long").selectExpr("src_id", "dst_id", "timestamp_seconds(seen) seen_at"),
+    )
+    expected = links_past_redirects(nodes, arcs)
+    assert expected == {(b + 1, b + 3): (4, 3), (b + 3, b + 3): (1, 1)}
+    assert {(r.src_id, r.dst_id): (r.links, r.via_redirects) for r in got.collect()} == expected
+
+
+def test_links_of_the_link_graph_bypass_redirects(spark, odd):
+    nodes = {(r["node_id"], (r["props"] or {}).get("redirect")) for r in read_rows(odd, "link_nodes")}
+    arcs = [(r["src_id"], r["dst_id"], r["seen_at"]) for r in read_rows(odd, "link_arcs")]
+    got = programs.redirect_free_edges(spark, odd).collect()
+    found = {(r.src_id, r.dst_id): (r.links, r.via_redirects) for r in got}
+    assert len(found) == len(got) and found == links_past_redirects(nodes, arcs)
+
+
+def test_a_run_takes_a_user_combiner_along_repeated_edges(spark):
     ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
-    edges = spark.createDataFrame([(1, 2, 1)], "src long, dst long, weight long")
-    state = ids.selectExpr("id", "cast(null as bigint) dist", "false changed", "false active")
-    seeds = spark.createDataFrame([(1, big)], "dst long, value long")
-    result = ss.run(state, edges, programs.python_distance_program(), messages=seeds, until_quiet=True)
-    assert {r.id: r.dist for r in result.vertices.collect()} == {1: big, 2: big + 1, 3: None}
+    program = ss.VertexProgram(
+        state=["got"],
+        combiner=programs.WEIGHT_SUMMARY,
+        update=lambda step: {"got": F.col("inbox.total"), "active": F.lit(False)},
+        send=lambda step: F.lit(step == 0),
+        message=lambda step: F.col("weight"),
+    )
+    edges = spark.createDataFrame([(1, 2, 5)] * 11 + [(3, 2, 2**53 + 1)], "src long, dst long, weight long")
+    state = ids.selectExpr("id", "cast(null as bigint) got", "false active")
+    result = ss.run(state, edges, program, last_step=1)
+    assert {r.id: r.got for r in result.vertices.collect()} == {1: 0, 2: 55 + 2**53 + 1, 3: 0}
+    result.close()
 
 
 def test_links_of_no_weight_give_a_tree(spark):

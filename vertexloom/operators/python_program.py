@@ -1,30 +1,27 @@
 """Vertex programs and combiners written in Python (pandas) instead of Spark columns.
 
 Spark still partitions, shuffles and joins everything; only the per-vertex
-``compute`` (or the per-message fold) runs in Python, on Arrow batches via
-``mapInArrow`` / ``mapInPandas`` / ``applyInPandas``.  Prefer column programs
+``compute`` runs in Python, on Arrow batches via
+``mapInArrow``.  Prefer column programs
 (:class:`~vertexloom.operators.superstep.VertexProgram`): they stay inside
 whole-stage code generation.
 
-* :class:`PandasVertexProgram`: ``compute(frame, step)`` receives a batch of
-  vertices with their old state, ``inbox`` and ``has_mail``, and returns the
-  new state and ``active`` for the same rows.  Messages along out-edges are
-  still a column expression evaluated in the send join.
-* :class:`PythonCombiner`: a user zero / fold / merge.  Each task folds all
-  messages of its partition per target (so a hub costs one partial value per
-  task), the partials are shuffled on the target, and ``merge`` joins them in
-  ``applyInPandas`` groups of at most one row per map task.
+``compute(frame, step)`` receives a batch of vertices with their old state,
+``inbox`` and ``has_mail``, and returns the new state and ``active`` for the same
+rows.  It can mail any vertex through the program's ``outbox`` column.  Messages
+along out-edges, and what replaces an out-edge, are column expressions over the state
+it returned, since a hub's edges are spread over many tasks.  A
+:class:`~vertexloom.operators.combiners.PythonCombiner` folds mail with Python code too.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any, Callable, Iterator, Sequence
+from typing import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from vertexloom.operators import superstep as ss
@@ -32,6 +29,15 @@ from vertexloom.operators import superstep as ss
 NULLABLE_INTEGERS = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
 
 
+def exact_frame(batch: pa.RecordBatch) -> pd.DataFrame:
+    """The batch in pandas, with integers beside nulls left as integers, also in structs and lists."""
+    nested = [f.name for f in batch.schema if pa.types.is_nested(f.type)]
+    frame = batch.drop_columns(nested).to_pandas(types_mapper=NULLABLE_INTEGERS.get)
+    for name in nested:
+        frame[name] = pd.Series(batch.column(name).to_pylist(), dtype=object)
+    return frame
+
+
 @dataclass
 class PandasVertexProgram(ss.VertexProgram):
     """A vertex program whose update is a pandas function.
@@ -51,8 +57,7 @@ class PandasVertexProgram(ss.VertexProgram):
 
         def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                # Integers with nulls stay integers, so 64-bit values are exact.
-                out = compute(batch.to_pandas(types_mapper=NULLABLE_INTEGERS.get), step)
+                out = compute(exact_frame(batch), step)
                 columns = [
                     pa.array(out[name], batch.schema.field(name).type, from_pandas=True) if name in computed else batch.column(name)
                     for name in names
@@ -60,70 +65,3 @@ class PandasVertexProgram(ss.VertexProgram):
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
         return joined.mapInArrow(run_batches, schema)
-
-
-@dataclass(frozen=True)
-class PythonCombiner:
-    """User-written fold of messages into an accumulator of named fields.
-
-    ``fields`` is a DDL list such as ``"n bigint, total bigint"``; the
-    accumulator is a tuple in that order.  ``zero()`` starts a fold,
-    ``fold(acc, value)`` adds one message and ``merge(a, b)`` joins two
-    accumulators; ``merge`` must be associative and commutative.
-    """
-
-    fields: str
-    zero: Callable[[], tuple]
-    fold: Callable[[tuple, Any], tuple]
-    merge: Callable[[tuple, tuple], tuple]
-
-    def schema(self) -> T.StructType:
-        return T.StructType.fromDDL(self.fields)
-
-    def default(self) -> Column:
-        zero = self.zero()
-        return F.struct(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(zero, self.schema().fields)]
-        )
-
-
-def combine_with_python(messages: DataFrame, combiner: PythonCombiner) -> DataFrame:
-    """Fold ``dst, value`` messages per target: ``dst, inbox (struct), __mail``."""
-    acc_schema = combiner.schema()
-    names = [f.name for f in acc_schema.fields]
-    dst_type = messages.schema["dst"].dataType
-    partial_schema = T.StructType([T.StructField("dst", dst_type)] + list(acc_schema.fields))
-    zero, fold, merge = combiner.zero, combiner.fold, combiner.merge
-
-    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
-        for frame in batches:
-            for dst, value in zip(frame["dst"].tolist(), frame["value"].tolist()):
-                accs[dst] = fold(accs[dst] if dst in accs else zero(), value)
-        if accs:
-            rows = [(dst, *acc) for dst, acc in accs.items()]
-            yield pd.DataFrame(rows, columns=["dst", *names])
-
-    def merge_group(frame: pd.DataFrame) -> pd.DataFrame:
-        acc = zero()
-        for row in frame[names].itertuples(index=False, name=None):
-            acc = merge(acc, tuple(row))
-        return pd.DataFrame([(frame["dst"].iloc[0], *acc)], columns=["dst", *names])
-
-    partials = messages.select("dst", "value").mapInPandas(fold_partition, partial_schema)
-    merged = partials.groupBy("dst").applyInPandas(merge_group, partial_schema)
-    return merged.select("dst", F.struct(*names).alias(ss.INBOX), F.lit(True).alias("__mail"))
-
-
-def deliver_with_python(
-    vertices: DataFrame, messages: DataFrame, combiner: PythonCombiner
-) -> DataFrame:
-    """Each vertex with its Python-combined inbox (the zero without mail) and ``has_mail``."""
-    inbox = combine_with_python(messages, combiner)
-    joined = vertices.join(inbox, vertices["id"] == inbox["dst"], "left")
-    has_mail = F.coalesce(F.col("__mail"), F.lit(False))
-    return joined.select(
-        *[vertices[c] for c in vertices.columns],
-        F.when(has_mail, F.col(ss.INBOX)).otherwise(combiner.default()).alias(ss.INBOX),
-        has_mail.alias(ss.HAS_MAIL),
-    )

@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vertexloom.operators.combiners import Combiner, PagedList
+from vertexloom.operators.combiners import Combiner, PagedList, PythonCombiner
 from vertexloom.session import default_partitions, shuffle_partitions, work_dir
 
 # Edge rows (after collapsing repeats) a single source may keep in one salt.
@@ -89,16 +89,23 @@ class VertexProgram:
     and the edge attributes; each edge repetition sends one message.
     ``outbox``: optional state column of ``array<struct<dst, value>>``
     holding messages to any ids.
+    ``rewires(step)``: boolean over the new state: whether the vertex replaces
+    its out-edges this step.
+    ``new_edges(step)``: what replaces each out-edge of such a vertex, an
+    ``array<struct<dst, <attributes>>>`` over its new state and the edge; an
+    empty array drops the edge.  Messages of the same step still go along the old edges.
     ``stats(step)``: extra per-step aggregates over the new state for the
     run history.
     """
 
     state: Sequence[str]
-    combiner: Combiner | PagedList
+    combiner: Combiner | PagedList | PythonCombiner
     update: Callable[[int], Mapping[str, Column]]
     send: Callable[[int], Column] | None = None
     message: Callable[[int], Column] | None = None
     outbox: str | None = None
+    rewires: Callable[[int], Column] | None = None
+    new_edges: Callable[[int], Column] | None = None
     stats: Callable[[int], Mapping[str, Column]] | None = None
 
     def apply(self, joined: DataFrame, step: int, carry: Sequence[str]) -> DataFrame:
@@ -141,6 +148,7 @@ class RunResult:
     ``last_step``: the last superstep executed.
     ``pending``: messages the last step sent, ``dst, value, __copies``
     (lazy; feed them to :func:`run` with ``first_step=last_step + 1`` to resume).
+    ``edges``: the edges after the last step, ``src, dst, <attributes>, __copies``.
     """
 
     vertices: DataFrame
@@ -150,6 +158,7 @@ class RunResult:
     pending: DataFrame | None
     state: DataFrame = field(repr=False, default=None)
     store: TableStore | None = field(repr=False, default=None)
+    edges: DataFrame | None = field(repr=False, default=None)
 
     def close(self) -> None:
         """Drop the tables that the run stored; ``vertices`` and ``pending`` cannot be read afterwards."""
@@ -218,6 +227,7 @@ def prepare_edges(
     edge_chunk: int = DEFAULT_EDGE_CHUNK,
     paged: PagedList | None = None,
     store: TableStore | None = None,
+    name: str = "edges",
 ) -> PreparedEdges:
     """Collapse repeated edges, salt hub sources, partition on (src, salt) and store.
 
@@ -239,7 +249,7 @@ def prepare_edges(
         F.sum(COPIES).alias(DEG), F.count(F.lit(1)).alias("__rows")
     )
     if store is not None:
-        counted = store.save(counted, "degrees", num_partitions or default_partitions(edges.sparkSession), ["src"])
+        counted = store.save(counted, f"{name}_degrees", num_partitions or default_partitions(edges.sparkSession), ["src"])
     # The edge total comes from the (much smaller) degree table.
     totals = counted.agg(
         F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows"),
@@ -276,11 +286,35 @@ def prepare_edges(
     cols = ["src", SALT, "dst", *attributes, COPIES] + ([PAGE] if paged is not None else [])
     table = salted.select(*cols).repartition(num_partitions, "src", SALT)
     if store is not None:
-        table = store.save(table, "edges", num_partitions, ["src", SALT])
+        table = store.save(table, name, num_partitions, ["src", SALT])
     collapsed.unpersist()
     return PreparedEdges(table=table, degrees=degrees, attributes=attributes, partitions=num_partitions)
 
 
+def with_degrees(vertices: DataFrame, edges: PreparedEdges | None) -> DataFrame:
+    """The vertices with what sending along ``edges`` needs: their out-degree and salts."""
+    if edges is None:
+        return vertices.withColumn(DEG, F.lit(0).cast("bigint")).withColumn(SALTS, F.lit(1))
+    return vertices.join(edges.degrees.withColumnRenamed("src", "id"), "id", "left").select(
+        *[F.col(c) for c in vertices.columns],
+        F.coalesce(F.col(DEG), F.lit(0).cast("bigint")).alias(DEG),
+        F.coalesce(F.col(SALTS), F.lit(1)).alias(SALTS),
+    )
+
+
+def rewired_edges(state: DataFrame, edges: PreparedEdges, program: VertexProgram, step: int) -> DataFrame:
+    """All edges once the vertices that rewire in ``step`` have replaced theirs (lazy)."""
+    columns = ["dst", *edges.attributes]
+    changing = state.where(program.rewires(step)).withColumn(SEND_SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+    e = edges.table
+    same = (changing["id"] == e["src"]) & (changing[SEND_SALT] == e[SALT])
+    kind = T.ArrayType(T.StructType([e.schema[c] for c in columns]))
+    edge = F.when(F.col("id").isNull(), F.array(F.struct(*[e[c] for c in columns])).cast(kind)).otherwise(
+        program.new_edges(step).cast(kind)
+    )
+    return e.join(changing, same, "left").select("src", F.explode(edge).alias("edge"), COPIES).select("src", "edge.*", COPIES)
+
+
 def send_messages(
     state: DataFrame, edges: PreparedEdges | None, program: VertexProgram, step: int
 ) -> DataFrame | None:
@@ -317,7 +351,7 @@ def send_messages(
     return result
 
 
-def combine_messages(messages: DataFrame, combiner: Combiner | PagedList) -> DataFrame:
+def combine_messages(messages: DataFrame, combiner: Combiner | PagedList | PythonCombiner) -> DataFrame:
     """Fold messages per target: ``dst, inbox, __mail``."""
     copies = F.col(COPIES) if COPIES in messages.columns else F.lit(1).cast("bigint")
     if isinstance(combiner, PagedList):
@@ -334,13 +368,15 @@ def combine_messages(messages: DataFrame, combiner: Combiner | PagedList) -> Dat
             .select("dst", combiner.reduce_page(F.col("values")).alias("page_value"))
         )
         folded = pages.groupBy("dst").agg(combiner.merge(F.col("page_value")).alias(INBOX))
+    elif isinstance(combiner, PythonCombiner):
+        folded = combiner.combine(messages.select("dst", "value", copies.alias("copies"))).withColumnRenamed("folded", INBOX)
     else:
         folded = messages.groupBy("dst").agg(combiner.aggregate(F.col("value"), copies).alias(INBOX))
     return folded.withColumn(_MAIL, F.lit(True))
 
 
 def deliver(
-    vertices: DataFrame, inbox: DataFrame | None, combiner: Combiner | PagedList
+    vertices: DataFrame, inbox: DataFrame | None, combiner: Combiner | PagedList | PythonCombiner
 ) -> DataFrame:
     """Attach each vertex's inbox (or the default) and ``has_mail``; drop unknown targets."""
     if inbox is None:
@@ -376,6 +412,8 @@ def _stat_columns(program: VertexProgram, step: int) -> list[Column]:
         sent.cast("bigint").alias("messages_sent"),
         F.count_if(F.col("active")).cast("bigint").alias("active"),
     ]
+    if program.rewires is not None:
+        aggs.append(F.count_if(program.rewires(step)).cast("bigint").alias("rewiring"))
     if program.stats is not None:
         aggs.extend(col.alias(name) for name, col in program.stats(step).items())
     return aggs
@@ -433,21 +471,13 @@ def run(
     else:
         parts = min(default_partitions(spark), spark.sparkContext.defaultParallelism)
     with shuffle_partitions(spark, parts):
-        carry = list(_INTERNAL)
+        carry, edge_table = list(_INTERNAL), "edges"
         state = vertices
         if DEG not in state.columns:
-            if prepared is not None:
-                degrees = prepared.degrees.withColumnRenamed("src", "id")
-                state = state.join(degrees, "id", "left").select(
-                    *[F.col(c) for c in vertices.columns],
-                    F.coalesce(F.col(DEG), F.lit(0).cast("bigint")).alias(DEG),
-                    F.coalesce(F.col(SALTS), F.lit(1)).alias(SALTS),
-                )
-            else:
-                state = state.withColumn(DEG, F.lit(0).cast("bigint")).withColumn(SALTS, F.lit(1))
+            state = with_degrees(state, prepared)
         schema = state.schema
         state = state.repartition(parts, "id")
-        previous: str | None = None
+        superseded: list[str] = []
 
         history: list[dict] = []
         pending = messages
@@ -460,20 +490,35 @@ def run(
             joined = deliver(state, inbox, program.combiner)
             new_state = _cast_like(program.apply(joined, step, carry), schema)
             observation = None
-            if collect_history or until_quiet:
+            if collect_history or until_quiet or program.rewires is not None:
                 # Counted while the step is written: no second pass over the state.
                 observation = Observation(f"superstep_{step}")
                 new_state = new_state.observe(observation, *_stat_columns(program, step))
             state = store.save(new_state, f"state_{step}", parts, ["id"])
-            if previous is not None:
-                store.drop(previous)
-            previous = f"state_{step}"
+            for table in superseded:
+                store.drop(table)
+            superseded = [f"state_{step}"]
+            sent, rewiring = send_messages(state, prepared, program, step), False
             if observation is not None:
                 stats = dict(observation.get)
                 stats["step"] = step
                 stats["seconds"] = round(time.monotonic() - started, 3)
                 history.append(stats)
                 quiet = stats["messages_sent"] == 0 and stats["active"] == 0
+                rewiring = prepared is not None and stats.get("rewiring", 0) > 0
+            if rewiring:
+                # The old tables stay until the messages sent along them are delivered.
+                superseded += [edge_table, f"{edge_table}_degrees", f"state_{step}_rewired"]
+                edge_table = f"edges_{step}"
+                prepared = prepare_edges(
+                    rewired_edges(state, prepared, program, step),
+                    num_partitions=prepared.partitions,
+                    edge_chunk=edge_chunk,
+                    paged=paged,
+                    store=store,
+                    name=edge_table,
+                )
+                state = store.save(with_degrees(state.drop(*_INTERNAL), prepared), f"state_{step}_rewired", parts, ["id"])
             done = quiet if until_quiet else step >= last_step
             if done:
                 break
@@ -481,7 +526,7 @@ def run(
                 raise NotQuietError(
                     f"run did not go quiet within {limit} supersteps (last step {step})"
                 )
-            pending = send_messages(state, prepared, program, step)
+            pending = sent
             step += 1
 
     result_cols = ["id", *program.state, "active"]
@@ -496,7 +541,8 @@ def run(
         history=history_df,
         quiet=quiet,
         last_step=step,
-        pending=send_messages(state, prepared, program, step),
+        pending=sent,
         state=state,
         store=store,
+        edges=prepared.table.select("src", "dst", *prepared.attributes, COPIES) if prepared is not None else None,
     )
