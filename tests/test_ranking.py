@@ -95,7 +95,7 @@ def test_resumed_run_equals_unbroken(spark, small):
     graph = articles.link_graph_of(articles.dump_lines(spark, small))
     n = float(graph.n_lines)
     full = {r.id: r.rank for r in pagerank.pagerank(graph.vertices, graph.edges, n=n).vertices.collect()}
-    first = pagerank.pagerank(graph.vertices, graph.edges, n=n, last_step=4)
+    first = pagerank.pagerank(graph.vertices, graph.edges, n=n, last_step=4, keep_edges=True)
     resumed = pagerank.pagerank(
         graph.vertices, graph.edges, n=n, state=first.vertices, messages=first.pending, first_step=5
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vertexloom.operators import superstep as ss
 from vertexloom.operators.combiners import sum_of
 from vertexloom.operators.relational import all_rows, any_row, asymmetric_group_of, exists, forall
-from vertexloom.plans import distances
+from vertexloom.plans import distances, pagerank
 
 
 def chain(spark, n=15):
@@ -128,3 +128,14 @@ def test_asymmetric_group_picks_one_entity_deterministically(spark):
     msgs = spark.createDataFrame([("k1", 1)], "key string, value int")
     rows = asymmetric_group_of(ents, msgs, sum_of(0)).collect()
     assert len(rows) == 1 and rows[0].entity.name == "A" and rows[0].combined == 1
+
+
+def test_a_finished_run_keeps_only_its_vertices(spark):
+    ids = spark.createDataFrame([(1,), (2,)], "id long")
+    edges = spark.createDataFrame([(1, 2)], "src long, dst long")
+    before = {t.name for t in spark.catalog.listTables()}
+    result = pagerank.pagerank(ids, edges, last_step=2)
+    stored = {t.name for t in spark.catalog.listTables()} - before
+    assert len(stored) == 1 and result.vertices.count() == 2
+    result.close()
+    assert {t.name for t in spark.catalog.listTables()} == before

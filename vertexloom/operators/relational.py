@@ -1,13 +1,14 @@
 """Relational helpers of the vertex model: predicates over whole tables,
-grouping entities with their messages, and the tagged union of both.
+grouping entities with their messages, the tagged union of both, and lists in pages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vertexloom.operators.combiners import Combiner
+from vertexloom.operators.superstep import MAX_HOT_KEYS
 
 
 def exists(predicate: Column) -> Column:
@@ -74,3 +75,30 @@ def asymmetric_group_of(
     if count:
         cols.append(F.coalesce("_n", F.lit(0)).cast("bigint").alias("messages"))
     return joined.select(*cols)
+
+
+def paged_lists(keys: DataFrame, rows: DataFrame, page_size: int = 10_000) -> DataFrame:
+    """The values of each key in lists of bounded length: ``id, page, values``.
+
+    ``keys`` has unique ``id``, ``rows`` has ``id, value``.  Every non-null value of a key is in
+    one of its pages, each sorted and of at most ``page_size`` values; a key without
+    values has one empty page.  The rows of frequent keys are dealt into groups first, so
+    that no task gets a whole hub.
+    """
+    rows = rows.where("id is not null and value is not null").withColumn("row", F.monotonically_increasing_id())
+    counts = rows.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    # At most MAX_HOT_KEYS keys can have more rows than this, so their list can be broadcast.
+    group_rows = max(page_size, -(-rows.count() // MAX_HOT_KEYS))
+    hot = counts.where(F.col("count") > group_rows).select("id", F.ceil(F.col("count") / group_rows).alias("groups"))
+    dealt = rows.join(F.broadcast(hot), "id", "left").withColumn("groups", F.coalesce("groups", F.lit(1).cast("bigint")))
+    dealt = dealt.withColumn("group", F.pmod("row", "groups"))
+    place = F.row_number().over(Window.partitionBy("id", "group").orderBy("value")) - 1
+    pages = (
+        dealt.withColumn("page", F.floor(place / page_size) * F.col("groups") + F.col("group"))
+        .groupBy("id", "group", "page")
+        .agg(F.array_sort(F.collect_list("value")).alias("values"))
+    )
+    empty = F.array().cast(pages.schema["values"].dataType)
+    return keys.select("id").join(pages, "id", "left").select(
+        "id", F.coalesce("page", F.lit(0).cast("bigint")).alias("page"), F.coalesce("values", empty).alias("values")
+    )

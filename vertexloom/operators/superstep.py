@@ -146,9 +146,9 @@ class RunResult:
     ``history``: one row per executed step (when collected).
     ``quiet``: whether the last step sent nothing with no vertex active.
     ``last_step``: the last superstep executed.
-    ``pending``: messages the last step sent, ``dst, value, __copies``
+    ``pending``: with ``keep_edges``, the messages the last step sent, ``dst, value, __copies``
     (lazy; feed them to :func:`run` with ``first_step=last_step + 1`` to resume).
-    ``edges``: the edges after the last step, ``src, dst, <attributes>, __copies``.
+    ``edges``: with ``keep_edges``, the edges after the last step, ``src, dst, <attributes>, __copies``.
     """
 
     vertices: DataFrame
@@ -435,6 +435,7 @@ def run(
     edge_partitions: int | None = None,
     validate: bool = True,
     prepared: PreparedEdges | None = None,
+    keep_edges: bool = False,
 ) -> RunResult:
     """Run ``program`` over the graph.
 
@@ -450,6 +451,9 @@ def run(
     ``edge_partitions`` (default: the same) buckets the edge table; keep it at
     least ``num_partitions`` so the planner shuffles the senders to the
     edges, never the edges to the senders.
+
+    When the run ends, its stored edge table is dropped unless ``keep_edges`` is set,
+    which reading ``pending`` or ``edges`` of the result needs.
     """
     spark = vertices.sparkSession
     if validate:
@@ -497,7 +501,8 @@ def run(
             state = store.save(new_state, f"state_{step}", parts, ["id"])
             for table in superseded:
                 store.drop(table)
-            superseded = [f"state_{step}"]
+            current = f"state_{step}"
+            superseded = [current]
             sent, rewiring = send_messages(state, prepared, program, step), False
             if observation is not None:
                 stats = dict(observation.get)
@@ -508,7 +513,8 @@ def run(
                 rewiring = prepared is not None and stats.get("rewiring", 0) > 0
             if rewiring:
                 # The old tables stay until the messages sent along them are delivered.
-                superseded += [edge_table, f"{edge_table}_degrees", f"state_{step}_rewired"]
+                current = f"state_{step}_rewired"
+                superseded += [edge_table, f"{edge_table}_degrees", current]
                 edge_table = f"edges_{step}"
                 prepared = prepare_edges(
                     rewired_edges(state, prepared, program, step),
@@ -518,7 +524,7 @@ def run(
                     store=store,
                     name=edge_table,
                 )
-                state = store.save(with_degrees(state.drop(*_INTERNAL), prepared), f"state_{step}_rewired", parts, ["id"])
+                state = store.save(with_degrees(state.drop(*_INTERNAL), prepared), current, parts, ["id"])
             done = quiet if until_quiet else step >= last_step
             if done:
                 break
@@ -529,6 +535,9 @@ def run(
             pending = sent
             step += 1
 
+    if not keep_edges:
+        for table in {*superseded, edge_table, f"{edge_table}_degrees"} - {current}:
+            store.drop(table)
     result_cols = ["id", *program.state, "active"]
     history_df = None
     if history:
@@ -541,8 +550,8 @@ def run(
         history=history_df,
         quiet=quiet,
         last_step=step,
-        pending=sent,
+        pending=sent if keep_edges else None,
         state=state,
         store=store,
-        edges=prepared.table.select("src", "dst", *prepared.attributes, COPIES) if prepared is not None else None,
+        edges=prepared.table.select("src", "dst", *prepared.attributes, COPIES) if keep_edges and prepared is not None else None,
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexloom.operators import superstep as ss
+from vertexloom.operators.relational import paged_lists
 from vertexloom.plans import distances, pagerank
 from vertexloom.session import read_table, stash, work_dir
 from vertexloom.sources import dump
@@ -421,8 +422,9 @@ def first_step_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_inbox_messages(graph: LinkGraph) -> DataFrame:
     n = float(graph.n_lines)
+    # The value may be computed before articles without links drop out.
     return graph.articles.select(
-        F.explode("links").alias("dst"), (F.lit(1.0 / n) / F.size("links")).alias("value")
+        F.explode("links").alias("dst"), F.try_divide(F.lit(1.0 / n), F.size("links")).alias("value")
     )
 
 
@@ -459,6 +461,13 @@ def first_step_inbox_lists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def first_step_inbox_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole inboxes at superstep 1 in lists of bounded length: ``title, page, values``."""
+    graph = link_graph_of(dump_lines(spark, folder))
+    messages = _first_inbox_messages(graph).withColumnRenamed("dst", "id")
+    return paged_lists(graph.vertices, messages).withColumnRenamed("id", "title")
+
+
 def rank_mass_summary(spark: SparkSession, folder: str) -> DataFrame:
     """``n_lines, vertices, total_rank, linkless, lost_links`` of the ten-update run."""
     graph = link_graph_of(dump_lines(spark, folder))

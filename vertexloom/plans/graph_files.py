@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.functions.text import format_report
 from vertexloom.operators import superstep as ss
+from vertexloom.operators.relational import paged_lists
 from vertexloom.plans import distances
 from vertexloom.session import read_table, work_dir
 from vertexloom.sources import graph_file as gf
@@ -99,6 +100,13 @@ def graph_adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def graph_adjacency_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of each declared vertex in lists of bounded length: ``id, page, edges``."""
+    graph = gf.graph_file(graph_lines(spark, folder))
+    edges = graph.edge_lines.select(F.col("src").alias("id"), F.struct("dst", "weight").alias("value"))
+    return paged_lists(graph.vertices, edges).withColumnRenamed("values", "edges")
+
+
 def graph_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``vertices, edges, starts, rejected, dangling_edges`` of a graph file."""
     lines = graph_lines(spark, folder)

@@ -144,7 +144,7 @@ def rank_run_resumed(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
         raise ValueError("k must be between 0 and 9")
     graph = articles.link_graph_of(articles.dump_lines(spark, folder))
     n = float(graph.n_lines)
-    stopped = pagerank.pagerank(graph.vertices, graph.edges, n=n, last_step=k, validate=False)
+    stopped = pagerank.pagerank(graph.vertices, graph.edges, n=n, last_step=k, validate=False, keep_edges=True)
     state, pending = save_run(stopped, work_dir(spark, "rank_run_resumed"))
     resumed = pagerank.pagerank(
         graph.vertices,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.operators import superstep as ss
 from vertexloom.operators.combiners import min_of, sum_of
+from vertexloom.operators.relational import paged_lists
 from vertexloom.plans import distances, pagerank
 from vertexloom.session import read_table, work_dir
 
@@ -214,6 +215,12 @@ def inbound_anchor_lists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def inbound_anchor_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The anchors arriving at each node in lists of bounded length: ``node_id, page, anchors``."""
+    messages = _arc_messages(arcs(spark, folder), "anchor").withColumnRenamed("dst", "id")
+    return paged_lists(_node_ids(spark, folder), messages).toDF("node_id", "page", "anchors")
+
+
 def arc_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """``node_id, out_degree, distinct_targets`` as the rank program counts them."""
     out = (

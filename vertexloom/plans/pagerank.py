@@ -109,12 +109,13 @@ def pagerank(
     first_step: int = 0,
     max_steps: int | None = None,
     validate: bool = True,
+    keep_edges: bool = False,
 ) -> ss.RunResult:
     """Rank ``vertices`` (``id``) over ``edges`` (``src, dst``).
 
     ``n`` defaults to the vertex count.  ``state`` and ``messages`` resume a
     stopped run at ``first_step`` (state ``id, rank, active`` and the
-    messages the stopped run sent last).  With ``until_quiet`` the run uses
+    messages the stopped run, called with ``keep_edges``, sent last).  With ``until_quiet`` the run uses
     vote to halt and ends by step 30.
     """
     if n is None:
@@ -141,6 +142,7 @@ def pagerank(
         num_partitions=num_partitions,
         collect_history=collect_history,
         validate=validate,
+        keep_edges=keep_edges,
     )
 
 

@@ -180,7 +180,7 @@ def bypass_redirects(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     leads = ways.where("redirect and to is not null").select(
         F.col("to").alias("src"), F.col("node_id").alias("dst"), none.alias("target"), F.lit(True).alias("leads")
     )
-    result = ss.run(state, edges.unionByName(leads), redirect_program(), until_quiet=True)
+    result = ss.run(state, edges.unionByName(leads), redirect_program(), until_quiet=True, keep_edges=True)
     links = (
         result.edges.where("not leads and target is not null")
         .groupBy(F.col("dst").alias("src_id"), F.col("target").alias("dst_id"))
