@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations as choices
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ RARE = 16
 # Combinations of so many tokens for tokens in up to COMBINED_ROWS texts, one more for four times as many.
 COMBINED, COMBINED_ROWS = 3, 1 << 14
 CHANCES = 16.5
+# Texts of up to so many n-grams are indexed by all parts that a linked one can share: at most 67.
+SHORT = 11
 GROUP_ROWS = 2048
 
 
@@ -74,6 +78,30 @@ def combinations(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found[used]
 
 
+@lru_cache(None)
+def _places(count: int, least: int) -> list[np.ndarray]:
+    return [np.array(list(choices(range(count), size))) for size in range(least, count + 1)]
+
+
+def large_parts(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all sets of these tokens that hold at least 0.75 of a text's ``size`` n-grams.
+
+    What two linked texts have in common is such a set for both.
+    """
+    spread = mixed(tokens)
+    places = _places(len(tokens), -(-size * SIMILARITY // 100))
+    return mixed(np.concatenate([np.bitwise_xor.reduce(spread[chosen], axis=1) for chosen in places]))
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, size, frequent in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "frequent")]):
+            found = large_parts(np.array([f["token"] for f in frequent], np.int64).view(np.uint64), size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id, np.int64))], names=["key", "doc_id"]
+            )
+
+
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, frequent in zip(batch.column("doc_id").to_pylist(), batch.column("frequent").to_pylist()):
@@ -197,6 +225,8 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     3. Tokens in up to ``RARE`` prefixes are indexed alone; pairs that meet there and
        can still reach ``SHARED`` are kept.
     4. Texts with ``SHARED`` or more frequent tokens are indexed by combinations of these.
+       Texts of up to ``SHORT`` n-grams are indexed by every set of frequent tokens that a linked
+       text can share; those near that size by both, as they can be linked to longer ones.
        Longer lists than ``group_rows`` are dealt into parts at random, anew for each combination.
     5. Texts that meet are compared by their whole sets.  Only links that
        connect them are returned, so large groups do not give all their pairs.
@@ -250,9 +280,12 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     )
     stars = pairs.select(F.col("a").alias("key"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    # Frequent tokens: texts by combinations.
+    # Frequent tokens: short texts by all large parts, longer ones by combinations.
+    indexed = frequent.where(F.size("frequent") >= needed(F.col("n_shingles")))
+    in_parts = indexed.where(F.col("n_shingles") <= SHORT).mapInArrow(_in_parts, "key long, doc_id long")
+    longer = indexed.where(100 * F.col("n_shingles") >= SIMILARITY * (SHORT + 1))
     combined = stash(
-        frequent.where(F.size("frequent") >= needed(F.col("n_shingles"))).mapInArrow(_combined, "key long, doc_id long"),
+        in_parts.unionByName(longer.mapInArrow(_combined, "key long, doc_id long")),
         "token-combinations",
     )
     lists = combined.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
