@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations as choices
@@ -23,11 +24,14 @@ PREFIX = 48
 # Two linked texts share at least so many tokens of their prefixes, but for a chance of 1e-13.
 SHARED = 12
 RARE = 16
-# Combinations of so many tokens for tokens in up to COMBINED_ROWS texts, one more for four times as many.
-COMBINED, COMBINED_ROWS = 3, 1 << 14
+# Combinations hold so many tokens if no token is in more than COMBINED_ROWS texts, one more for four times as many.
+COMBINED, COMBINED_ROWS, MOST_COMBINED = 3, 1 << 14, 8
+# Linked texts share no combination with a chance of exp(-CHANCES) at most.
 CHANCES = 16.5
 # Texts of up to so many n-grams are indexed by all parts that a linked one can share: at most 67.
 SHORT = 11
+# Numbers held at once while a text's combinations are made.
+HELD = 1 << 18
 GROUP_ROWS = 2048
 
 
@@ -55,27 +59,37 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def combinations(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Hashes of the token combinations under which a text with these frequent tokens is indexed.
+@lru_cache(1 << 16)
+def tries(size: int, length: int) -> int:
+    """The number of combinations for a text of ``size`` n-grams, if each holds ``length`` tokens.
 
-    Each combination has a random order of its own and holds the text's first
-    tokens in it: ``COMBINED`` of them, or more if the very first is in more texts.  Two
-    linked texts have the first k in common with a chance of at least 0.75 ** k, so
-    ``CHANCES / 0.75 ** k`` combinations make it sure.  As the first token decides
-    k, texts with equal combinations agree on it.
+    If c of the u n-grams of two linked texts are in both, the first ``length`` in a random order are
+    all in both with a chance of C(c, length) / C(u, length).  That is least for the smallest u and c
+    possible.  One text of the pair has more than ``SHORT`` n-grams.
     """
-    sizes = COMBINED + np.ceil(np.log2(np.maximum(counts / COMBINED_ROWS, 1)) / 2).astype(int)
-    tries = np.ceil(CHANCES / 0.75**sizes).astype(int)
-    orders = np.arange(1, tries.max() + 1, dtype=np.uint64)
-    order = np.argsort(mixed(tokens[None] ^ mixed(orders)[:, None]), axis=1)
-    first = order[:, 0]
-    used = np.arange(len(orders)) < tries[first]
-    found = mixed(orders)
-    for place in range(int(sizes.max())):
-        # Texts with fewer tokens than a combination needs use what they have.
-        token = tokens[order[:, min(place, len(tokens) - 1)]]
-        found = np.where(place < sizes[first], mixed(found * U(31) + token), found)
-    return found[used]
+    least = max(size, SHORT + 1)
+    chance = min(
+        math.comb(-(-u * SIMILARITY // 100), length) / math.comb(u, length) for u in range(least, least + 4)
+    )
+    return math.ceil(CHANCES / chance)
+
+
+def combinations(tokens: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the token combinations under which a text with these n-grams is indexed.
+
+    Each combination has a random order of its own and holds the text's first ``length``
+    tokens in it.  They come from all of the text, not from its prefix: the prefixes of
+    a text and of a longer copy reach to different hashes and have less in common.
+    """
+    count, step, found = tries(len(tokens), length), max(1, HELD // len(tokens)), []
+    for start in range(1, count + 1, step):
+        key = mixed(np.arange(start, min(start + step, count + 1), dtype=np.uint64))
+        places = mixed(tokens[None] ^ key[:, None])
+        first = np.sort(np.partition(places, length - 1, axis=1)[:, :length], axis=1)
+        for place in range(length):
+            key = mixed(key * U(31) + first[:, place])
+        found.append(key)
+    return np.concatenate(found)
 
 
 @lru_cache(None)
@@ -96,20 +110,23 @@ def large_parts(tokens: np.ndarray, size: int) -> np.ndarray:
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, size, frequent in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "frequent")]):
-            found = large_parts(np.array([f["token"] for f in frequent], np.int64).view(np.uint64), size)
+            found = large_parts(np.array(frequent, np.int64).view(np.uint64), size)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id, np.int64))], names=["key", "doc_id"]
             )
 
 
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, frequent in zip(batch.column("doc_id").to_pylist(), batch.column("frequent").to_pylist()):
-            tokens = np.array([f["token"] for f in frequent], np.int64).view(np.uint64)
-            found = combinations(tokens, np.array([f["texts"] for f in frequent]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id, np.int64))], names=["key", "doc_id"]
-            )
+def _combined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in by_size(whole, "text")):
+        data, borders = text_bytes(batch.column("text"))
+        for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), borders, borders[1:]):
+            tokens = shingles(data[a:b], WIDTH)
+            if 100 * len(tokens) >= SIMILARITY * (SHORT + 1):
+                found = combinations(tokens, length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id, np.int64))],
+                    names=["key", "doc_id"],
+                )
 
 
 def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -224,7 +241,7 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
        share at least ``SHARED`` of them.
     3. Tokens in up to ``RARE`` prefixes are indexed alone; pairs that meet there and
        can still reach ``SHARED`` are kept.
-    4. Texts with ``SHARED`` or more frequent tokens are indexed by combinations of these.
+    4. Texts with ``SHARED`` or more frequent tokens are indexed by combinations of their n-grams.
        Texts of up to ``SHORT`` n-grams are indexed by every set of frequent tokens that a linked
        text can share; those near that size by both, as they can be linked to longer ones.
        Longer lists than ``group_rows`` are dealt into parts at random, anew for each combination.
@@ -247,7 +264,7 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     frequent = stash(
         entries.where(F.col("texts") > RARE)
         .groupBy("doc_id", "n_shingles")
-        .agg(F.collect_list(F.struct("token", "texts")).alias("frequent")),
+        .agg(F.collect_list("token").alias("frequent"), F.max("texts").alias("texts")),
         "frequent-tokens",
     )
 
@@ -284,8 +301,11 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     indexed = frequent.where(F.size("frequent") >= needed(F.col("n_shingles")))
     in_parts = indexed.where(F.col("n_shingles") <= SHORT).mapInArrow(_in_parts, "key long, doc_id long")
     longer = indexed.where(100 * F.col("n_shingles") >= SIMILARITY * (SHORT + 1))
+    most = longer.agg(F.max("texts")).first()[0] or 1
+    length = min(COMBINED + math.ceil(math.log2(max(most / COMBINED_ROWS, 1)) / 2), MOST_COMBINED)
+    whole = texts.join(longer.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     combined = stash(
-        in_parts.unionByName(longer.mapInArrow(_combined, "key long, doc_id long")),
+        in_parts.unionByName(whole.mapInArrow(lambda batches: _combined(batches, length), "key long, doc_id long")),
         "token-combinations",
     )
     lists = combined.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
