@@ -93,9 +93,11 @@ class MetricTree:
             near = np.abs(pivot - to_parent) - (0 if leaf else radii) <= limit if pivot is not None else slice(None)
             if leaf:
                 scores, members = vectors[near] @ query, ids[near]
-                for i in np.lexsort((members, -scores))[: k + 1]:
+                others = members != own_id  # rows of one vec_id can be many
+                scores, members = scores[others], members[others]
+                for i in np.lexsort((members, -scores))[:k]:
                     found = int(scores[i]), -int(members[i])
-                    if members[i] == own_id or len(best) == k and found <= best[0]:
+                    if len(best) == k and found <= best[0]:
                         continue
                     (heapq.heappushpop if len(best) == k else heapq.heappush)(best, found)
                 if len(best) == k:
