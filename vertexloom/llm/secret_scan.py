@@ -32,10 +32,13 @@ CLASSES = [
     (r"^.*$", 3.8),
 ]
 # Strings that look random and are no secrets: placeholders, runs of the
-# alphabet and slash-separated paths of plain words.
+# alphabet and slash-separated paths of plain words.  Each comes with the pattern
+# of what is still tested in such a string, as a secret can be joined to it: all
+# but the words that hold a placeholder, and letters too many for a plain word.
+PLACEHOLDER = r"(?i:example|placeholder|changeme|your_|0123456789|abcdefgh)"
 ALLOWED = [
-    r"(?i)example|placeholder|changeme|your_|0123456789|abcdefgh",
-    r"^/?([a-zA-Z_-]{2,}/)+[a-zA-Z_-]*$",
+    (r"^/?([a-zA-Z_-]{2,}/)+[a-zA-Z_-]*$", r"[a-zA-Z]{24,}"),
+    (PLACEHOLDER, rf"(?:[/=_-]|(?<![A-Za-z0-9+])(?![A-Za-z0-9+]*{PLACEHOLDER})[A-Za-z0-9+]++)+"),
 ]
 
 
@@ -111,10 +114,26 @@ def _random_part(codes: Column, least: Column) -> Column:
 
 def random_strings(text: Column) -> Column:
     """Spans of kind ``entropy``: the random-looking part of each candidate string."""
-    candidates = F.filter(
-        found(text, CANDIDATE, "entropy"),
-        lambda span: ~reduce(lambda a, b: a | b, [span["match"].rlike(p) for p in ALLOWED]),
-    )
+
+    def tested(span: Column) -> Column:
+        def parts(pattern: str) -> Column:
+            return F.transform(
+                found(span["match"], pattern, "entropy"),
+                lambda part: F.struct(
+                    (span["start"] + part["start"]).alias("start"),
+                    part["kind"].alias("kind"),
+                    (span["start"] + part["end"]).alias("end"),
+                    part["match"].alias("match"),
+                ),
+            )
+
+        return reduce(
+            lambda rest, case: F.when(span["match"].rlike(case[0]), parts(case[1])).otherwise(rest),
+            reversed(ALLOWED),
+            F.array(span),
+        )
+
+    candidates = F.flatten(F.transform(found(text, CANDIDATE, "entropy"), tested))
 
     def measured(span: Column) -> Column:
         least = reduce(
