@@ -172,6 +172,42 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the documents at the given places out of their blocks."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block = batch.slice(row, 1).to_pylist()[0]
+            code = Boundaries(*[block[c] for c in ("n_docs", "low_width", "low", "high", "samples")])
+            ids = np.frombuffer(block["ids"], "<u2")
+            for place in block["places"]:
+                start = code.select(place - 1) if place else 0
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([block["doc_ids"][place]], pa.int64()),
+                        pa.array([ids[start : code.select(place)].astype(np.int32)], pa.list_(pa.int32())),
+                    ],
+                    names=["doc_id", "ids"],
+                )
+
+
+def fetch_token_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """The token ids of the documents whose doc_id is in ``wanted``.
+
+    ``path`` is a folder that ``write_token_blocks`` wrote.  Only blocks that hold a wanted
+    document are opened, and of their boundaries only those of such documents are
+    decoded.  Columns: doc_id, ids (with the end id).  A doc_id that was written more than once
+    gives all its rows; null and unknown ones give none.
+    """
+    blocks = spark.read.parquet(path)
+    places = (
+        blocks.select("part", "block", F.posexplode("doc_ids").alias("place", "doc_id"))
+        .join(wanted.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+        .groupBy("part", "block")
+        .agg(F.collect_list("place").alias("places"))
+    )
+    return blocks.join(places, ["part", "block"]).mapInArrow(_picked, "doc_id long, ids array<int>")
+
+
 def document_token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as byte-level BPE ids, read the files back and report each document."""
     path = work_dir(spark, "token-blocks")
