@@ -9,13 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vertexloom.llm.text_hashes import U, hashes_between, mixed, words_of
+from vertexloom.llm.text_hashes import NO_LETTERS, U, hashes_between, mixed, words_of
 from vertexloom.llm.word_tokens import by_size
 from vertexloom.session import read_table, stash
 
-# Terms are runs of ASCII letters and of all characters beyond ASCII; capitals A to Z count as small letters.
-SEPARATORS = np.ones(256, bool)
-SEPARATORS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 LEAST_DOCUMENTS = 10
@@ -38,7 +35,7 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Strin
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term, for each source of these documents."""
     for batch in (part for whole in batches for part in by_size(whole, "text", BATCH_BYTES)):
-        data, starts, ends, row = words_of(batch.column("text"), SEPARATORS)
+        data, starts, ends, row = words_of(batch.column("text"), NO_LETTERS)
         if not len(starts):
             continue
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
@@ -118,7 +115,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, m
     """Distances between the sources of each language, and the terms that set each source apart.
 
     ``docs`` needs text, lang and source (null counts as empty); more columns are not read.
-    A language keeps the terms that ``least_documents`` of its documents hold.  A term with n of
+    Terms are runs of ASCII letters and characters beyond ASCII; capitals A to Z count as small
+    letters.  A language keeps the terms that ``least_documents`` of its documents hold.  A term with n of
     the N occurrences of V kept terms has the share p = 1 + floor(10^9 * (n + 2) / (N + 2V)), also if n
     is 0, and two shares differ by f = floor((p - q)^2 / (p + q)).  Columns: lang, source, part, item, value, rank.
 

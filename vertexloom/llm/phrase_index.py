@@ -3,7 +3,8 @@
 The index is a table with one row for each block of documents.  A row holds the places of every
 word of the block, word by word.  A phrase is looked up from its rarest word: each place of
 that word, less the word's offset in the phrase, is where the phrase may begin, and the lists of the
-other words, shifted by their own offsets, leave only the true ones.
+other words, shifted by their own offsets, leave only the true ones.  Words are runs of digits,
+ASCII letters and characters beyond ASCII; capitals A to Z count as small letters.
 """
 
 from __future__ import annotations
@@ -16,13 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexloom.llm.text_hashes import hashes_between, words_of
+from vertexloom.llm.text_hashes import NO_LETTERS_OR_DIGITS, hashes_between, words_of
 from vertexloom.llm.word_tokens import by_size
 from vertexloom.session import read_table, stash
 
-# Words are digits, ASCII letters and all characters beyond ASCII; capitals A to Z count as small letters.
-SEPARATORS = np.ones(256, bool)
-SEPARATORS[[*b"0123456789", *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 WINDOW = 10
 # Free places between the documents of a block, so that no phrase runs on from one into the next.
 GAP = 64
@@ -38,7 +36,7 @@ INDEX_SCHEMA = (
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in (part for whole in batches for part in by_size(whole, "text", BLOCK_BYTES)):
-        data, starts, ends, row = words_of(batch.column("text"), SEPARATORS)
+        data, starts, ends, row = words_of(batch.column("text"), NO_LETTERS_OR_DIGITS)
         words = hashes_between(data, starts, ends)
         order = np.argsort(words, kind="stable")
         terms, counts = np.unique(words[order], return_counts=True)
@@ -125,7 +123,7 @@ def _searched(batches: Iterator[pa.RecordBatch], shared, slop: int) -> Iterator[
 def _phrases(items: Iterator, window: int) -> Iterator[tuple[str, np.ndarray]]:
     """Each item's phrases: its runs of ``window`` words, or all its words if they are fewer."""
     for row in items:
-        data, starts, ends, _ = words_of(pa.array([row["text"]], pa.string()), SEPARATORS)
+        data, starts, ends, _ = words_of(pa.array([row["text"]], pa.string()), NO_LETTERS_OR_DIGITS)
         words = hashes_between(data, starts, ends)
         if len(words):
             yield row["item_id"], np.lib.stride_tricks.sliding_window_view(words, min(window, len(words)))

@@ -9,6 +9,11 @@ U = np.uint64
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes between words that hold ASCII letters (and digits) and all characters beyond ASCII.
+NO_LETTERS = np.ones(256, bool)
+NO_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+NO_LETTERS_OR_DIGITS = NO_LETTERS.copy()
+NO_LETTERS_OR_DIGITS[[*b"0123456789"]] = False
 PART = 1 << 20
 # A random number for each byte; capitals A to Z have those of small letters.
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * U(2) + U(1)
