@@ -24,7 +24,7 @@ from vertexloom.llm.word_tokens import by_size
 from vertexloom.session import read_table, stash
 
 MOST_FOUND = 20
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 # Document ranges that are cut in half at once.
 BEAM = 64
 # Distinct terms of the queries that are answered in one pass over the index.
