@@ -35,10 +35,11 @@ CLASSES = [
 # alphabet and slash-separated paths of plain words.  Each comes with the pattern
 # of what is still tested in such a string, as a secret can be joined to it: all
 # but the words that hold a placeholder, and letters too many for a plain word.
+# Repeated groups are possessive: others need a stack frame for each repetition.
 PLACEHOLDER = r"(?i:example|placeholder|changeme|your_|0123456789|abcdefgh)"
 ALLOWED = [
-    (r"^/?([a-zA-Z_-]{2,}/)+[a-zA-Z_-]*$", r"[a-zA-Z]{24,}"),
-    (PLACEHOLDER, rf"(?:[/=_-]|(?<![A-Za-z0-9+])(?![A-Za-z0-9+]*{PLACEHOLDER})[A-Za-z0-9+]++)+"),
+    (r"^/?(?:[a-zA-Z_-]{2,}+/)++[a-zA-Z_-]*+$", r"[a-zA-Z]{24,}"),
+    (PLACEHOLDER, rf"(?:[/=_-]|(?<![A-Za-z0-9+])(?![A-Za-z0-9+]*{PLACEHOLDER})[A-Za-z0-9+]++)++"),
 ]
 
 
@@ -70,9 +71,9 @@ def random_part(candidate: Column, least: Column) -> Column:
 
     The window slides over the string one character at a time.  With n of W
     characters equal to c, its entropy is log2(W) - sum(n * log2(n)) / W over
-    all c; the counts and that sum are updated for the character that leaves
-    and the one that enters, never computed anew.  ``first`` is -1 if no window
-    counts.
+    all c; that sum is updated for the character that leaves and the one that
+    enters, each counted among the characters that stay.  ``first`` is -1 if no
+    window counts.
     """
     # A lambda's argument is computed once; any other expression, at every step.
     given = F.array(F.struct(F.transform(F.split(candidate, ""), F.ascii).alias("codes"), least.alias("least")))
@@ -82,32 +83,34 @@ def random_part(candidate: Column, least: Column) -> Column:
 def _random_part(codes: Column, least: Column) -> Column:
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
 
-    def step(state: Column, move: Column) -> Column:
-        # Even moves add character move / 2, odd ones take out the one a window before the next.
-        enters = move % 2 == 0
-        at = F.floor(move / 2).cast("int")
-        code = F.get(codes, F.when(enters, at).otherwise(at - (WINDOW - 1)))
-        change = F.when(code.isNull(), 0).when(enters, 1).otherwise(-1)
-        count = F.coalesce(F.get(state["counts"], code), F.lit(0))
-        total = state["sum"] + F.get(weight, count + change) - F.get(weight, count)
-        high = enters & (at >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= least)
+    def step(state: Column, at: Column) -> Column:
+        stay = F.slice(codes, F.greatest(at - (WINDOW - 1), F.lit(0)) + 1, F.least(at, F.lit(WINDOW - 1)))
+
+        def staying(code: Column) -> Column:
+            return F.size(stay) - F.size(F.array_remove(stay, code))
+
+        leaves, enters = staying(F.get(codes, at - WINDOW)), staying(F.get(codes, at))
+        without = F.when(at >= WINDOW, state["sum"] + F.get(weight, leaves) - F.get(weight, leaves + 1)).otherwise(state["sum"])
         return F.struct(
-            F.transform(state["counts"], lambda n, i: F.when(i == code, n + change).otherwise(n)).alias("counts"),
-            total.alias("sum"),
+            (without + F.get(weight, enters + 1) - F.get(weight, enters)).alias("sum"),
+            state["first"].alias("first"),
+            state["last"].alias("last"),
+        )
+
+    def marked(state: Column, at: Column) -> Column:
+        high = (at >= WINDOW - 1) & (math.log2(WINDOW) - state["sum"] / WINDOW >= least)
+        return F.struct(
+            state["sum"].alias("sum"),
             F.when(high & (state["first"] < 0), at - (WINDOW - 1)).otherwise(state["first"]).alias("first"),
             F.when(high, at).otherwise(state["last"]).alias("last"),
         )
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"),
-        F.lit(0.0).alias("sum"),
-        F.lit(-1).alias("first"),
-        F.lit(-1).alias("last"),
-    )
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(-1).alias("first"), F.lit(-1).alias("last"))
     return F.aggregate(
-        F.sequence(F.lit(0), 2 * F.size(codes) - 1),
+        F.sequence(F.lit(0), F.size(codes) - 1),
         start,
-        step,
+        # The sum is needed three times, so it is handed on as a lambda's argument.
+        lambda state, at: F.get(F.transform(F.array(step(state, at)), lambda new: marked(new, at)), F.lit(0)),
         lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")),
     )
 
@@ -169,6 +172,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``base`` holds the known formats: values assigned to a password-like name,
     access keys and long lower-case hexadecimal strings.  ``secrets`` adds
     random-looking strings found by their entropy.  A null text has no spans.
+    Repeated rows are each scanned; an empty table gives no rows.
     Columns named ``base`` or ``secrets`` are replaced.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
