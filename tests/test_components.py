@@ -2,6 +2,7 @@
 
 import random
 
+from vertexloom.operators import components as module
 from vertexloom.operators.components import connected_components
 
 
@@ -33,5 +34,13 @@ def test_chain_star_and_random_links(spark):
     assert components(spark, pairs) == smallest_reachable(pairs)
 
 
+def test_an_ordered_chain_takes_few_rounds(spark, monkeypatch):
+    written = []
+    stash = module.stash
+    monkeypatch.setattr(module, "stash", lambda df, purpose: written.append(purpose) or stash(df, purpose))
+    assert components(spark, [(i, i + 1) for i in range(999)]) == dict.fromkeys(range(1000), 0)
+    assert written.count("links") <= 15
+
+
 def test_loops_nulls_and_no_links_add_nothing(spark):
     assert components(spark, [(1, 1), (None, 2), (3, None)]) == {}
