@@ -1,5 +1,7 @@
 """Engine semantics on small graphs the tests build themselves."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,26 @@ def test_duplicate_ids_fail(spark):
         ss.run(v, None, counter_program())
 
 
+def test_a_small_negative_cycle_ends_the_run_early(spark):
+    """Among 3,000 vertices the run fails after tens of supersteps; negative weights alone do no harm."""
+    from vertexloom.plans import distances
+
+    draw = random.Random(1)
+    links = [(draw.randrange(3000), draw.randrange(3000), draw.randrange(1, 9)) for _ in range(9000)]
+    ids = spark.range(3010)
+    starts = spark.createDataFrame([(0, 0), (1, None)], "id long, start long")
+    cycle = [(0, 3001, 5), (3001, 3002, 4), (3002, 3003, -9), (3003, 3001, 4), (3003, 7, 1)]
+
+    def run(more):
+        edges = spark.createDataFrame([*links, *more], "src long, dst long, weight long")
+        return distances.shortest_distances(ids, edges, starts).vertices
+
+    with pytest.raises(distances.NegativeCycleError, match=r"300[123].*superstep (8|16|32)\)"):
+        run(cycle)
+    found = {r.id: r.dist for r in run([*cycle[:3], (3003, 3001, 5), (3003, 7, 1)]).where("id > 3000").collect()}
+    assert [found[i] for i in (3001, 3002, 3003, 3004)] == [5, 9, 0, None]
+
+
 def test_negative_cycle_hits_safety_limit(spark):
     v = spark.createDataFrame([("a",), ("b",)], "id string")
     e = spark.createDataFrame([("a", "b", 1), ("b", "a", -3)], "src string, dst string, weight bigint")

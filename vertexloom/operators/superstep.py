@@ -436,6 +436,7 @@ def run(
     validate: bool = True,
     prepared: PreparedEdges | None = None,
     keep_edges: bool = False,
+    after_step: Callable[[int, DataFrame], None] | None = None,
 ) -> RunResult:
     """Run ``program`` over the graph.
 
@@ -452,6 +453,9 @@ def run(
     least ``num_partitions`` so the planner shuffles the senders to the
     edges, never the edges to the senders.
 
+    ``after_step(step, state)`` is called with the stored state of every step; an exception
+    that it raises ends the run.
+
     When the run ends, its stored edge table is dropped unless ``keep_edges`` is set,
     which reading ``pending`` or ``edges`` of the result needs.
     """
@@ -503,6 +507,8 @@ def run(
                 store.drop(table)
             current = f"state_{step}"
             superseded = [current]
+            if after_step is not None:
+                after_step(step, state)
             sent, rewiring = send_messages(state, prepared, program, step), False
             if observation is not None:
                 stats = dict(observation.get)

@@ -4,14 +4,17 @@ Distances follow synchronous Bellman-Ford: superstep 0 delivers the starting
 distances; in each step a vertex takes the least of its distance and the
 values that arrived, and only a vertex whose distance improved sends
 ``dist + weight`` along each of its edges.  Run until quiet this gives the
-exact least distances (a reachable negative cycle never goes quiet and hits
-the safety limit); run for a fixed ``max_hops`` steps it gives the least
+exact least distances; where weights are negative, vertices remember the one
+that their distance came through, and a cycle among those is a negative one and ends the run with an
+error; run for a fixed ``max_hops`` steps it gives the least
 distance over paths of at most ``max_hops`` edges.  Unreached vertices keep a
 null distance (infinity).  Sums are 64-bit and an overflow is an error.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,51 @@ def checked_add(a: Column, b: Column) -> Column:
     ).otherwise(total)
 
 
+class NegativeCycleError(ss.NotQuietError):
+    """A cycle with a negative sum of weights can be reached, so there are no least distances."""
+
+
+# The first step after which a run looks for negative cycles; it looks again whenever the steps have doubled.
+FIRST_CYCLE_SEARCH = 8
+
+
+def check_no_cycle(step: int, state: DataFrame) -> None:
+    """Fail if the vertices that distances came through (``via``) form a cycle.
+
+    Without a cycle, ``via`` leads to a start in at most ``step`` moves.  Each round doubles the moves, so
+    what is still on its way after log2(step) rounds is in a cycle or behind one.
+    """
+    if step < FIRST_CYCLE_SEARCH or step & (step - 1):
+        return
+    on_way = state.where("via is not null").select("id", "via")
+    for _ in range(step.bit_length()):
+        further = on_way.select(F.col("id").alias("via"), F.col("via").alias("next"))
+        on_way = stash(on_way.join(further, "via").select("id", F.col("next").alias("via")), "ways-back")
+    if found := on_way.select("via").distinct().limit(3).collect():
+        shown = ", ".join(repr(row["via"]) for row in found)
+        raise NegativeCycleError(f"a negative cycle leads through {shown} (found after superstep {step})")
+
+
+def traced_distance_program() -> ss.VertexProgram:
+    """As :func:`distance_program`, with ``via``, the vertex that the distance came through."""
+
+    def update(step: int) -> dict[str, Column]:
+        better = F.coalesce(F.col("inbox.dist") < F.col("dist"), F.col("inbox.dist").isNotNull())
+        return {
+            "dist": F.when(better, F.col("inbox.dist")).otherwise(F.col("dist")),
+            "via": F.when(better, F.col("inbox.via")).otherwise(F.col("via")),
+            "changed": better,
+            "active": F.lit(False),
+        }
+
+    return replace(
+        distance_program(),
+        state=["dist", "via", "changed"],
+        update=update,
+        message=lambda step: F.struct(checked_add(F.col("dist"), F.col("weight")).alias("dist"), F.col("id").alias("via")),
+    )
+
+
 def distance_program() -> ss.VertexProgram:
     """Relaxation program: ``dist`` (bigint, null = unreached) and ``changed``."""
 
@@ -67,8 +115,9 @@ def shortest_distances(
     ``vertices`` has ``id``.  Edges with a null weight are ignored; starts on
     ids that are no vertex are dropped; of two starts on one id the smaller
     counts.  Without ``max_hops`` the run continues until no distance
-    improves; the safety limit (default: vertex count + 1, the Bellman-Ford
-    bound) raises :class:`~vertexloom.operators.superstep.NotQuietError`.
+    improves.  A negative cycle that can be reached raises :class:`NegativeCycleError`, mostly within
+    a few times as many supersteps as it has edges; the safety limit (default: vertex count + 1, the
+    Bellman-Ford bound) raises :class:`~vertexloom.operators.superstep.NotQuietError`.
     """
     state = vertices.select(
         "id",
@@ -92,10 +141,17 @@ def shortest_distances(
             validate=validate,
         )
     limit = max_steps if max_steps is not None else vertices.count() + 1
+    program, after_step = distance_program(), None
+    if not weighted.where("weight < 0").isEmpty():
+        program, after_step = traced_distance_program(), check_no_cycle
+        no_one = F.lit(None).cast(vertices.schema["id"].dataType)
+        state = state.withColumn("via", no_one)
+        seeds = seeds.where("value is not null").select("dst", F.struct(F.col("value").alias("dist"), no_one.alias("via")).alias("value"))
     return ss.run(
         state,
         weighted,
-        distance_program(),
+        program,
+        after_step=after_step,
         messages=seeds,
         until_quiet=True,
         max_steps=limit,

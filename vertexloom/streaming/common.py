@@ -4,9 +4,8 @@ Every streaming job here writes through ``foreachBatch`` into folders named
 by the micro-batch id.  A batch replayed after a restart (Spark re-runs the
 last uncommitted batch with the same id and the same input) overwrites its
 own folder, so each input row lands exactly once; the query's checkpoint
-folder records which batches are committed.  Readers merge the per-batch
-folders, which keeps each batch's write proportional to the batch, not to
-the table.
+folder records which batches are committed.  Logs (quarantines) keep a folder for
+each batch; keyed tables merge theirs, see :class:`MergedTable`.
 """
 
 from __future__ import annotations
@@ -45,6 +44,71 @@ def read_log(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], f"{schema}, {BATCH} int")
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    found, files = _folder(spark, path)
+    files.delete(found, True)
+
+
+class MergedTable:
+    """A keyed table that a stream keeps current, stored as a few runs of merged batches.
+
+    ``merge`` turns rows with repeated keys into one row for each key; it must not matter how often and in
+    which order it is applied.  Batch ``n`` merges its rows with the last runs, as adding one to
+    ``n`` carries binary digits: with n batches there are at most log2(n) + 1 runs to read, and a row
+    is written again as many times at most.  What a batch writes depends on its id and on
+    earlier runs only, which stay until the next batch has begun; so a replay changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.folder, self.schema, self.merge = spark, folder, schema, merge
+        self.written: set[int] = set()
+
+    @staticmethod
+    def runs(batches: int) -> list[int]:
+        """The last batch of each run once so many batches are merged, newest first."""
+        found = []
+        while batches:
+            found.append(batches - 1)
+            batches &= batches - 1
+        return found
+
+    def _run(self, batch_id: int) -> str:
+        return f"{self.folder}/{BATCH}={batch_id}"
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows of one batch into the table."""
+        for old in self.written - set(self.runs(batch_id)) - {batch_id}:
+            remove_folder(self.spark, self._run(old))
+            self.written.discard(old)
+        for old in set(self.runs(batch_id)) - set(self.runs(batch_id + 1)):
+            rows = rows.unionByName(self.spark.read.parquet(self._run(old)))
+        self.merge(rows).write.mode("overwrite").parquet(self._run(batch_id))
+        self.written.add(batch_id)
+
+    def last_batch(self) -> int:
+        """The last batch that was written whole; -1 before the first."""
+        path, files = _folder(self.spark, self.folder)
+        whole = [-1]
+        for found in files.listStatus(path) if files.exists(path) else []:
+            if files.exists(_folder(self.spark, f"{found.getPath().toString()}/_SUCCESS")[0]):
+                whole.append(int(found.getPath().getName().removeprefix(f"{BATCH}=")))
+        return max(whole)
+
+    def read(self) -> DataFrame:
+        """The table after the last batch that was written whole."""
+        runs = self.runs(self.last_batch() + 1)
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.parquet(*map(self._run, runs)))
+
+
 def run_until_caught_up(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

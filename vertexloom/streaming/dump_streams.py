@@ -9,7 +9,7 @@ from vertexloom.functions.links import extract_links
 from vertexloom.plans.articles import merge_latest_revisions
 from vertexloom.session import work_dir
 from vertexloom.sources import dump
-from vertexloom.streaming.common import read_log, run_until_caught_up, stream_table, write_batch
+from vertexloom.streaming.common import MergedTable, read_log, run_until_caught_up, stream_table, write_batch
 
 
 def quarantine_stream(lines: DataFrame, out_dir: str, checkpoint_location: str) -> None:
@@ -38,23 +38,22 @@ def stream_dump_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 REVISION_SCHEMA = "title string, page_id string, modified timestamp, line string"
 
 
-def latest_revision_stream(lines: DataFrame, out_dir: str, checkpoint_location: str) -> None:
-    """Upsert the newest revision per title; each batch writes its own best rows."""
+def _revisions(spark: SparkSession, out_dir: str) -> MergedTable:
+    return MergedTable(spark, f"{out_dir}/revisions", REVISION_SCHEMA, lambda rows: merge_latest_revisions(None, rows))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(dump.latest_revisions(batch), f"{out_dir}/revisions", batch_id)
 
-    run_until_caught_up(lines, handle, checkpoint_location)
+def latest_revision_stream(lines: DataFrame, out_dir: str, checkpoint_location: str) -> None:
+    """Upsert the newest revision of each title into a title-keyed table.
 
+    A late batch holding an older revision never wins, whatever the order the batches arrive in.
+    """
+    table = _revisions(lines.sparkSession, out_dir)
+    run_until_caught_up(lines, lambda batch, batch_id: table.add(dump.latest_revisions(batch), batch_id), checkpoint_location)
 
-def read_latest_revisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The title-keyed table: the newest revision per title across all batches.
 
-    A late batch holding an older revision never wins, whatever the order
-    the batches arrived in.
-    """
-    log = read_log(spark, f"{out_dir}/revisions", REVISION_SCHEMA).drop("batch")
-    return merge_latest_revisions(None, log)
+def read_latest_revisions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The title-keyed table: the newest revision of each title so far."""
+    return _revisions(spark, out_dir).read()
 
 
 def stream_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,37 +63,34 @@ def stream_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest_revisions(spark, out)
 
 
-CANDIDATE_SCHEMA = "title string, line string, links array<string>, copies bigint"
+ARTICLE_SCHEMA = "title string, line string, links array<string>"
+
+
+def _smallest_lines(rows: DataFrame) -> DataFrame:
+    kept = rows.groupBy("title").agg(F.min(F.struct("line", "links")).alias("kept"))
+    return kept.select("title", "kept.line", "kept.links")
 
 
 def article_links_stream(lines: DataFrame, out_dir: str, checkpoint_location: str) -> None:
     """Keep the stored link graph current as lines arrive.
 
-    Each batch quarantines its rejected lines and writes, per title, its
-    candidate article (the smallest raw line in the batch) with the links
-    already extracted; the kept article of a title is the smallest candidate
-    over all batches, so a later, smaller line replaces the title's links.
+    Each batch quarantines its rejected lines and upserts its articles, with their links, into a
+    table keyed by title.  The article with the smallest raw line stays, so a later, smaller
+    line replaces the title's links.
     """
+    table = MergedTable(lines.sparkSession, f"{out_dir}/articles", ARTICLE_SCHEMA, _smallest_lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
-        write_batch(dump.rejected_lines(parsed), f"{out_dir}/quarantine", batch_id)
-        kept = dump.kept_articles(parsed)
-        candidates = kept.select(
-            "title", "line", extract_links(F.col("body")).getField("links").alias("links"), "copies"
-        )
-        write_batch(candidates, f"{out_dir}/candidates", batch_id)
-        parsed.unpersist()
+        write_batch(dump.rejected_lines(batch), f"{out_dir}/quarantine", batch_id)
+        kept = dump.kept_articles(batch)
+        table.add(kept.select("title", "line", extract_links(F.col("body")).getField("links").alias("links")), batch_id)
 
     run_until_caught_up(lines, handle, checkpoint_location)
 
 
 def read_link_edges(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current edge table ``src, dst, links, dst_known`` from the stored candidates."""
-    log = read_log(spark, f"{out_dir}/candidates", CANDIDATE_SCHEMA)
-    kept = log.groupBy("title").agg(F.min(F.struct("line", "links")).alias("k")).select(
-        "title", F.col("k.links").alias("links")
-    )
+    """Current edge table ``src, dst, links, dst_known`` of the stored articles."""
+    kept = MergedTable(spark, f"{out_dir}/articles", ARTICLE_SCHEMA, _smallest_lines).read()
     titles = kept.select(F.col("title").alias("dst"), F.lit(True).alias("_known"))
     return (
         kept.select(F.col("title").alias("src"), F.explode("links").alias("dst"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vertexloom.plans.link_graph import utc_date
 from vertexloom.session import work_dir
 from vertexloom.sources import graph_file as gf
-from vertexloom.streaming.common import BATCH, read_log, run_until_caught_up, stream_table, write_batch
+from vertexloom.streaming.common import BATCH, MergedTable, read_log, remove_folder, run_until_caught_up, stream_table, write_batch
 
 
 def graph_edges_stream(lines: DataFrame, out_dir: str, checkpoint_location: str) -> None:
@@ -53,36 +53,49 @@ def stream_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     return read_graph_edges(spark, out)
 
 
-def daily_in_links_stream(
-    arcs: DataFrame, out_dir: str, checkpoint_location: str, *, lateness: str = "60 days"
-) -> None:
-    """Count arcs per target and UTC day; state is kept only for days within ``lateness``
-    of the newest ``seen_at`` (the watermark), so it stays bounded."""
-    counts = (
-        arcs.where(F.col("dst_id").isNotNull())
-        .withWatermark("seen_at", lateness)
-        .groupBy("dst_id", F.window("seen_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("links"))
-        .select("dst_id", utc_date(F.col("window.start")).alias("day"), "links")
-    )
+DAILY_SCHEMA = "dst_id bigint, day date, links bigint"
+LATENESS_DAYS = 60
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dst_id", "day").agg(F.sum("links").alias("links"))
+
+
+def _open_days(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    if batch_id < 0:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return spark.read.parquet(f"{out_dir}/open/{BATCH}={batch_id}").where("open").drop("open")
+
+
+def daily_in_links_stream(arcs: DataFrame, out_dir: str, checkpoint_location: str, *, lateness_days: int = LATENESS_DAYS) -> None:
+    """Count arcs per target and UTC day; every arc counts once, however late it is.
+
+    Days up to ``lateness_days`` before the newest ``seen_at`` are open: their counts are the stream's state, which
+    each batch reads and writes anew, so it holds that many days and no more.  Counts of days that close, and
+    of arcs that arrive for a closed day, are added to the stored counts by the batch that brings them.
+    """
+    stored, written = MergedTable(arcs.sparkSession, f"{out_dir}/closed", DAILY_SCHEMA, _summed), []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/counts", batch_id)
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        spark = batch.sparkSession
+        new = batch.where("dst_id is not null").groupBy("dst_id", utc_date(F.col("seen_at")).alias("day")).agg(F.count("*").alias("links"))
+        before = _open_days(spark, out_dir, batch_id - 1)
+        newest = [rows.agg(F.max("day")).first()[0] for rows in (before, batch.select(utc_date(F.col("seen_at")).alias("day")))]
+        first_open = F.date_sub(F.lit(max(filter(None, newest), default=None)).cast("date"), lateness_days)
+        days = _summed(before.unionByName(new)).withColumn("open", F.coalesce(F.col("day") >= first_open, F.lit(False)))
+        write_batch(days, f"{out_dir}/open", batch_id)
+        stored.add(spark.read.parquet(f"{out_dir}/open/{BATCH}={batch_id}").where("not open").drop("open"), batch_id)
+        written.append(batch_id)
+        if len(written) > 2:  # a replay of this batch needs the one before
+            remove_folder(spark, f"{out_dir}/open/{BATCH}={written.pop(0)}")
+
+    run_until_caught_up(arcs, handle, checkpoint_location)
 
 
 def read_daily_in_links(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest count per (target, day): each update carries the running total."""
-    log = read_log(spark, f"{out_dir}/counts", "dst_id bigint, day date, links bigint")
-    return log.groupBy("dst_id", "day").agg(F.max_by("links", BATCH).alias("links"))
+    """Links per target and day so far: the stored counts and those of open days."""
+    stored = MergedTable(spark, f"{out_dir}/closed", DAILY_SCHEMA, _summed)
+    return _summed(stored.read().unionByName(_open_days(spark, out_dir, stored.last_batch())))
 
 
 def stream_daily_in_links(spark: SparkSession, folder: str) -> DataFrame:
