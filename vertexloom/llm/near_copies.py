@@ -32,7 +32,10 @@ CHANCES = 16.5
 SHORT = 11
 # Numbers held at once while a text's combinations are made.
 HELD = 1 << 18
+# About so many texts are compared at once, and so many n-grams (32 MB) at most: one
+# with more than TEXT_TOKENS counts as several texts (its load).
 GROUP_ROWS = 2048
+TEXT_TOKENS = 2048
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +56,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in by_size(whole, "text")):
         data, borders = text_bytes(batch.column("text"))
-        found = [np.unique((shingles(data[a:b], WIDTH) >> U(32)).astype(np.uint32)) for a, b in zip(borders, borders[1:])]
+        found = [shingles(data[a:b], WIDTH) for a, b in zip(borders, borders[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([s.tobytes() for s in found], pa.binary())], names=["doc_id", "tokens"]
         )
@@ -112,7 +115,8 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, size, frequent in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "frequent")]):
             found = large_parts(np.array(frequent, np.int64).view(np.uint64), size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id, np.int64))], names=["key", "doc_id"]
+                [pa.array(found.view(np.int64)), *[pa.array(np.full(len(found), x, np.int64)) for x in (doc_id, 1)]],
+                names=["key", "doc_id", "load"],
             )
 
 
@@ -124,8 +128,11 @@ def _combined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             if 100 * len(tokens) >= SIMILARITY * (SHORT + 1):
                 found = combinations(tokens, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id, np.int64))],
-                    names=["key", "doc_id"],
+                    [
+                        pa.array(found.view(np.int64)),
+                        *[pa.array(np.full(len(found), x, np.int64)) for x in (doc_id, -(-len(tokens) // TEXT_TOKENS))],
+                    ],
+                    names=["key", "doc_id", "load"],
                 )
 
 
@@ -174,7 +181,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield links()
                 key, ids, sets = (group, part), [], []
             ids.append(doc_id)
-            sets.append(np.frombuffer(tokens, np.uint32))
+            sets.append(np.frombuffer(tokens, np.uint64))
     yield links()
 
 
@@ -195,17 +202,17 @@ def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
 def _still_apart(long_lists: DataFrame, found: DataFrame, group_rows: int) -> DataFrame:
     """Groups in which the texts of a long list meet those that no link joins to them yet.
 
-    ``long_lists`` has (key, texts, doc_id), ``found`` the components so far.  In each list, the
-    texts outside its largest component meet all others: both are dealt into parts,
+    ``long_lists`` has (key, texts, doc_id, load), ``found`` the components so far; ``texts`` is the
+    load of a list.  In each list, the texts outside its largest component meet all others: both are dealt into parts,
     and every pair of parts is a group.  A list that is one component gives no rows.
     """
     rows = stash(
         long_lists.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "key", "texts", "doc_id", F.coalesce("component", "doc_id").alias("component")
+            "key", "texts", "doc_id", "load", F.coalesce("component", "doc_id").alias("component")
         ),
         "long-lists",
     )
-    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
+    sizes = rows.groupBy("key", "component").agg(F.sum("load").alias("size"))
     split = (
         sizes.groupBy("key")
         .agg(F.max_by("component", "size").alias("largest"), (F.sum("size") - F.max("size")).alias("others"))
@@ -244,7 +251,7 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     4. Texts with ``SHARED`` or more frequent tokens are indexed by combinations of their n-grams.
        Texts of up to ``SHORT`` n-grams are indexed by every set of frequent tokens that a linked
        text can share; those near that size by both, as they can be linked to longer ones.
-       Longer lists than ``group_rows`` are dealt into parts at random, anew for each combination.
+       Lists of a higher load than ``group_rows`` are dealt into parts at random, anew for each combination.
     5. Texts that meet are compared by their whole sets.  Only links that
        connect them are returned, so large groups do not give all their pairs.
     6. Where a longer list is not one component by then, the texts outside its largest
@@ -299,20 +306,20 @@ def near_copy_groups(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
 
     # Frequent tokens: short texts by all large parts, longer ones by combinations.
     indexed = frequent.where(F.size("frequent") >= needed(F.col("n_shingles")))
-    in_parts = indexed.where(F.col("n_shingles") <= SHORT).mapInArrow(_in_parts, "key long, doc_id long")
+    in_parts = indexed.where(F.col("n_shingles") <= SHORT).mapInArrow(_in_parts, "key long, doc_id long, load long")
     longer = indexed.where(100 * F.col("n_shingles") >= SIMILARITY * (SHORT + 1))
     most = longer.agg(F.max("texts")).first()[0] or 1
     length = min(COMBINED + math.ceil(math.log2(max(most / COMBINED_ROWS, 1)) / 2), MOST_COMBINED)
     whole = texts.join(longer.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     combined = stash(
-        in_parts.unionByName(whole.mapInArrow(lambda batches: _combined(batches, length), "key long, doc_id long")),
+        in_parts.unionByName(whole.mapInArrow(lambda batches: _combined(batches, length), "key long, doc_id long, load long")),
         "token-combinations",
     )
-    lists = combined.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    lists = combined.groupBy("key").agg(F.sum("load").alias("texts"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     part = F.floor(unit_hash(F.col("key"), F.col("doc_id")) * F.ceil(F.col("texts") / group_rows))
     groups = stash(
-        stars.select("key", F.lit(-1).cast("long").alias("part"), "doc_id", F.lit(0).cast("long").alias("texts")).unionByName(
-            combined.join(lists, "key").select("key", part.cast("long").alias("part"), "doc_id", "texts")
+        stars.select("key", "doc_id", *[F.lit(x).cast("long").alias(c) for c, x in (("part", -1), ("texts", 0), ("load", 1))]).unionByName(
+            combined.join(lists, "key").select("key", "doc_id", part.cast("long").alias("part"), "texts", "load")
         ),
         "text-groups",
     )

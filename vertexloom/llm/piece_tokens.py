@@ -13,11 +13,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vertexloom.llm.word_tokens import MOST_WORDS, WORD_BYTES, WordMemory
 from vertexloom.session import read_table
 
 SPACE = "▁"
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MOST_WORDS = 1_000_000
+# Pairs of pieces of which a worker knows whether they agree: about 150 MB.
+MOST_PAIRS = 1_000_000
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
 
 
@@ -71,7 +73,7 @@ class PieceCoder:
         ):
             raise ValueError("the vocabulary's pieces cross the borders of words")
         self.agree: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = WordMemory(MOST_WORDS * WORD_BYTES)
 
     def merged(self, text: str) -> list[str]:
         """Plain merging, best score first, then leftmost."""
@@ -89,6 +91,8 @@ class PieceCoder:
         """Whether merging leaves this pair as it is.  -1: no piece on the left, or a character without a piece."""
         known = self.agree.get((left, right))
         if known is None:
+            if len(self.agree) >= MOST_PAIRS:
+                self.agree.clear()
             pair = [self.names[piece] for piece in (left, right) if piece >= 0]
             known = self.agree[left, right] = self.merged("".join(pair)) == pair
         return known
@@ -128,6 +132,9 @@ class PieceCoder:
                 ids.extend(self.byte_ids[b] for b in text[start].encode())
         return ids.tobytes()
 
+    def _part(self, part: str) -> bytes:
+        return self.word(part if part[0] in (SPACE, "\n") else SPACE + part)
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text with begin and end, as unsigned 32-bit integers."""
         ids = b""
@@ -142,12 +149,7 @@ class PieceCoder:
             try:
                 ids = b"".join(map(words.__getitem__, parts))
             except KeyError:
-                if len(words) > MOST_WORDS:
-                    words.clear()
-                for part in parts:
-                    if part not in words:
-                        words[part] = self.word(part if part[0] in (SPACE, "\n") else SPACE + part)
-                ids = b"".join(map(words.__getitem__, parts))
+                ids = b"".join([words.get(part) or words.keep(part, self._part(part)) for part in parts])
         return array("I", [self.begin]).tobytes() + ids + array("I", [self.end]).tobytes()
 
     def decode(self, ids: bytes) -> str:
@@ -190,7 +192,8 @@ def piece_round_trip(docs: DataFrame, shared: Broadcast) -> DataFrame:
 
     Columns: doc_id, n_tokens (with begin and end), ids (binary, little-endian
     unsigned 32-bit) and decoded.  A null text counts as empty and has the begin
-    and end ids alone.  Columns other than doc_id and text are not read.
+    and end ids alone.  Columns other than doc_id and text are not read.  Repeated rows are each
+    encoded; an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(lambda batches: _coded(batches, shared), SCHEMA)

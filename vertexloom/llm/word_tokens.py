@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# A worker forgets its words when it holds this many (about 220 MB).
+# A worker forgets its words when it holds this many of usual length (about 220 MB).
 MOST_WORDS = 1_000_000
+WORD_BYTES = 220
 BATCH_BYTES = 1 << 23
 MARKS = tuple(".,")
 # Letters below this character are the same in every normal form.
@@ -30,13 +32,30 @@ SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 SHOWN_BYTES = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 
 
+class WordMemory(dict):
+    """The ids of words seen, as bytes.  It is emptied when it would take more than ``most_bytes``."""
+
+    def __init__(self, most_bytes: int):
+        self.most_bytes, self.held = most_bytes, 0
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        size = getsizeof(word) + getsizeof(ids) + 80  # and its place in the table
+        if self.held + size > self.most_bytes:
+            self.clear()
+            self.held = 0
+        if size <= self.most_bytes:
+            self[word] = ids
+            self.held += size
+        return ids
+
+
 def share_tokenizer(
     spark: SparkSession, file: str, folder: str | None = None, most_words: int = MOST_WORDS
 ) -> Broadcast:
     """Send a tokenizer file (of ``folder``, by default $TOKENIZER_DIR) to all workers.
 
-    ``most_words`` bounds what each worker process remembers; fewer words take
-    less memory and more time, and change no result.
+    ``most_words`` bounds what each worker process remembers, in words of ``WORD_BYTES``; longer
+    ones count for more.  Fewer words take less memory and more time, and change no result.
 
     The broadcast dictionary also serves as each worker process's memory, which
     lasts from task to task.  The file is a few MB and need only exist where
@@ -62,9 +81,8 @@ class TextEncoder:
         if "tokenizer" not in memory:
             memory["tokenizer"] = Tokenizer.from_buffer(memory["file"])
             memory["tokenizer"].encode_special_tokens = True
-            memory["words"] = {}
+            memory["words"] = WordMemory(memory["most_words"] * WORD_BYTES)
         self.tokenizer, self.words, self.keeps_space = memory["tokenizer"], memory["words"], keeps_space
-        self.most_words = memory["most_words"]
         self.merge = self.tokenizer.model.tokenize
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary needs ids of more than 16 bits")
@@ -114,8 +132,6 @@ class TextEncoder:
     def _values(self, words: list[str]) -> tuple[list[bytes], list[int]]:
         """The ids of each word, and the places of those that are words only in their context."""
         known, bound = self.words, []
-        if len(known) > self.most_words:
-            known.clear()
         values = list(map(known.get, words))
         for i, value in enumerate(values):
             if value is None:
@@ -125,7 +141,7 @@ class TextEncoder:
                     bound.append(i)
                     value = b""
                 else:
-                    known[word] = value
+                    known.keep(word, value)
                 values[i] = value
         return values, bound
 
