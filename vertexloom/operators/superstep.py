@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vertexloom.operators.combiners import Combiner, PagedList, PythonCombiner
+from vertexloom.operators.run_records import FINISHED, last_recorded, mark
 from vertexloom.session import default_partitions, shuffle_partitions, work_dir
 
 # Edge rows (after collapsing repeats) a single source may keep in one salt.
@@ -148,6 +149,7 @@ class RunResult:
     ``last_step``: the last superstep executed.
     ``pending``: with ``keep_edges``, the messages the last step sent, ``dst, value, __copies``
     (lazy; feed them to :func:`run` with ``first_step=last_step + 1`` to resume).
+    ``first_step``: the first superstep executed; None if a finished run was recorded already.
     ``edges``: with ``keep_edges``, the edges after the last step, ``src, dst, <attributes>, __copies``.
     """
 
@@ -159,6 +161,7 @@ class RunResult:
     state: DataFrame = field(repr=False, default=None)
     store: TableStore | None = field(repr=False, default=None)
     edges: DataFrame | None = field(repr=False, default=None)
+    first_step: int | None = None
 
     def close(self) -> None:
         """Drop the tables that the run stored; ``vertices`` and ``pending`` cannot be read afterwards."""
@@ -172,9 +175,9 @@ class TableStore:
     Only tables this store wrote are ever dropped, together with their files.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str = "supersteps"):
+    def __init__(self, spark: SparkSession, purpose: str = "supersteps", root: str | None = None):
         self.spark = spark
-        self.root = work_dir(spark, purpose)
+        self.root = root or work_dir(spark, purpose)
         self.prefix = f"vertexloom_{uuid.uuid4().hex[:12]}"
         self._paths: dict[str, str] = {}
 
@@ -437,6 +440,7 @@ def run(
     prepared: PreparedEdges | None = None,
     keep_edges: bool = False,
     after_step: Callable[[int, DataFrame], None] | None = None,
+    record: str | None = None,
 ) -> RunResult:
     """Run ``program`` over the graph.
 
@@ -456,13 +460,25 @@ def run(
     ``after_step(step, state)`` is called with the stored state of every step; an exception
     that it raises ends the run.
 
+    With ``record``, a folder from :func:`~vertexloom.operators.run_records.record_folder`, the run starts after
+    the last superstep that an earlier run with the same folder stored whole, and if that run had finished,
+    returns its vertices.  Programs that replace edges cannot be recorded.
+
     When the run ends, its stored edge table is dropped unless ``keep_edges`` is set,
     which reading ``pending`` or ``edges`` of the result needs.
     """
     spark = vertices.sparkSession
     if validate:
         check_unique_ids(vertices)
-    store = TableStore(spark)
+    recorded = None
+    if record is not None:
+        if program.rewires is not None:
+            raise ValueError("a program that replaces edges cannot be recorded")
+        recorded = last_recorded(spark, record)
+        if recorded is not None and recorded.finished:
+            kept = spark.read.parquet(recorded.path)
+            return RunResult(kept.select("id", *program.state, "active"), None, until_quiet, recorded.step, None, state=kept)
+    store = TableStore(spark, root=record and f"{record}/{uuid.uuid4().hex}")
     paged = program.combiner if isinstance(program.combiner, PagedList) else None
     if prepared is None and edges is not None:
         prepared = prepare_edges(
@@ -489,6 +505,10 @@ def run(
 
         history: list[dict] = []
         pending = messages
+        if recorded is not None:
+            state = with_degrees(spark.read.parquet(recorded.path).drop(*_INTERNAL), prepared)
+            pending, first_step = send_messages(state, prepared, program, recorded.step), recorded.step + 1
+            state = state.repartition(parts, "id")
         step = first_step
         quiet = False
         limit = max_steps
@@ -541,6 +561,8 @@ def run(
             pending = sent
             step += 1
 
+    if record is not None:
+        mark(spark, store.root, FINISHED)
     if not keep_edges:
         for table in {*superseded, edge_table, f"{edge_table}_degrees"} - {current}:
             store.drop(table)
@@ -559,5 +581,6 @@ def run(
         pending=sent if keep_edges else None,
         state=state,
         store=store,
+        first_step=first_step,
         edges=prepared.table.select("src", "dst", *prepared.attributes, COPIES) if keep_edges and prepared is not None else None,
     )

@@ -109,6 +109,7 @@ def shortest_distances(
     collect_history: bool = False,
     num_partitions: int | None = None,
     validate: bool = True,
+    record: str | None = None,
 ) -> ss.RunResult:
     """Least distances from ``starts`` (``id, start``) over ``edges`` (``src, dst, weight``).
 
@@ -139,6 +140,7 @@ def shortest_distances(
             num_partitions=num_partitions,
             collect_history=collect_history,
             validate=validate,
+            record=record,
         )
     limit = max_steps if max_steps is not None else vertices.count() + 1
     program, after_step = distance_program(), None
@@ -158,6 +160,7 @@ def shortest_distances(
         num_partitions=num_partitions,
         collect_history=True,
         validate=validate,
+        record=record,
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.functions.text import format_report
 from vertexloom.operators import superstep as ss
+from vertexloom.operators.run_records import is_whole
 from vertexloom.operators.relational import paged_lists
 from vertexloom.plans import distances
 from vertexloom.session import read_table, work_dir
@@ -68,7 +69,8 @@ def graph_rejected_lines_of(
     if strict:
         gf.fail_on_rejected(rejected)
     if quarantine_dir is not None:
-        rejected.write.parquet(quarantine_dir)
+        # A run whose driver was lost may have left a folder without whole files.
+        rejected.write.mode("error" if is_whole(rejected.sparkSession, quarantine_dir) else "append").parquet(quarantine_dir)
         return lines.sparkSession.read.parquet(quarantine_dir)
     return rejected
 
@@ -165,6 +167,7 @@ def distances_of(
     max_hops: int | None = None,
     num_partitions: int | None = None,
     max_steps: int | None = None,
+    record: str | None = None,
 ) -> ss.RunResult:
     """Least distances of a graph file from its start lines."""
     graph = gf.graph_file(lines, store=True)
@@ -177,6 +180,7 @@ def distances_of(
         num_partitions=num_partitions,
         collect_history=True,
         validate=False,  # declared ids are grouped, hence unique
+        record=record,
     )
 
 

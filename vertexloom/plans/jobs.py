@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.functions.text import format_report
 from vertexloom.operators import superstep as ss
+from vertexloom.operators.run_records import forget, is_whole, record_folder
 from vertexloom.plans import articles, graph_files, pagerank
 from vertexloom.session import work_dir
 
@@ -88,12 +89,20 @@ def shortest_distance_job(
 
     Writes ``quarantine`` (lines with an unparsable weight or start value)
     and ``report`` (``id<TAB>dist`` lines, ``inf`` when unreached).
+
+    Every superstep is recorded.  If the driver is lost, start the job again with the same arguments: it
+    goes on after the last whole superstep.
     """
-    graph_files.graph_rejected_lines_of(lines, quarantine_dir=f"{out_dir}/quarantine", strict=strict)
-    result = graph_files.distances_of(lines, num_partitions=num_partitions, max_steps=max_steps)
-    graph_files.distance_report_lines(result).select(F.col("report").alias("value")).write.text(
-        f"{out_dir}/report"
-    )
+    spark, quarantine, report = lines.sparkSession, f"{out_dir}/quarantine", f"{out_dir}/report"
+    if not is_whole(spark, quarantine):
+        graph_files.graph_rejected_lines_of(lines, quarantine_dir=quarantine, strict=strict)
+    record = record_folder(lines, "distances", out=out_dir, partitions=num_partitions, max_steps=max_steps)
+    result = graph_files.distances_of(lines, num_partitions=num_partitions, max_steps=max_steps, record=record)
+    # What a lost driver left of a report has no whole files in it.
+    found = graph_files.distance_report_lines(result).select(F.col("report").alias("value"))
+    found.write.mode("error" if is_whole(spark, report) else "append").text(report)
+    if record is not None:
+        forget(spark, record)
     return result
 
 
