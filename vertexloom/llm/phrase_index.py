@@ -102,7 +102,7 @@ def phrase_places(terms: np.ndarray, counts: np.ndarray, places: np.ndarray, phr
 
 def _searched(batches: Iterator[pa.RecordBatch], shared, slop: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(at, 1).to_pylist()[0] for at in range(batch.num_rows)):
             terms, places = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["places"], np.uint32)
             counts, firsts = np.frombuffer(row["counts"], np.uint32), np.array([d["first"] for d in row["docs"]])
             for items, phrases in shared.value:

@@ -210,8 +210,8 @@ def _searched(batches: Iterator[pa.RecordBatch], shared, count: int) -> Iterator
     """The best documents of all blocks that this task reads, for each query."""
     best: dict[int, list[tuple[int, bool, int | None]]] = {}
     for batch in batches:
-        for block in batch.to_pylist():
-            grid = Grid(block)
+        for at in range(batch.num_rows):
+            grid = Grid(batch.slice(at, 1).to_pylist()[0])
             for query, (_, terms, worth) in enumerate(shared.value):
                 known = best.get(query, [])
                 least = -known[-1][0] if len(known) == count else 1
