@@ -29,13 +29,20 @@ Physical plan of one step, chosen for very large graphs:
   its rows are partitioned - tells the planner that the stored rows are
   already hash-partitioned, so neither the state nor the edges are shuffled
   again.  A superseded step's table is dropped once its successor is written.
+* Out-edges that vertices replace go into a table of their own, and each
+  vertex knows which table holds its edges, so the others are not written
+  again.  Once they are many or large, tables are merged.
+* Stored edges are sorted by source.  When few vertices send, their ids are
+  pushed into the scan, which then reads only the pages that hold them.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,6 +60,12 @@ DEFAULT_EDGE_CHUNK = 1 << 16
 MAX_HOT_KEYS = 100_000
 # Collapsed edge rows per partition when the caller does not choose a count.
 EDGES_PER_PARTITION = 2_000_000
+# Tables of replaced edges that a run reads beside the first before it merges them.
+MAX_CHANGES = 8
+# With at most so many senders, a step reads only their edges, if there are more edges than are worth a job
+# that finds the senders.
+FEW_SENDERS = 1_000
+QUICKLY_READ_EDGES = 2_000_000
 
 DEG = "__deg"
 SALTS = "__salts"
@@ -60,9 +73,12 @@ SALT = "__salt"
 COPIES = "__copies"
 PAGE = "__page"
 SEND_SALT = "__send_salt"
+# Number of the table with a vertex's out-edges: 0 for the first, then those of ``changes``.
+EDGE_TABLE = "__edge_table"
 INBOX = "inbox"
 HAS_MAIL = "has_mail"
 _MAIL = "__mail"
+_SENDERS = "__senders"
 _INTERNAL = (DEG, SALTS)
 
 
@@ -123,12 +139,21 @@ class VertexProgram:
 
 @dataclass
 class PreparedEdges:
-    """Edge table laid out for sending: collapsed, salted and stored bucketed on (src, salt)."""
+    """Edge table laid out for sending: collapsed, salted and stored bucketed on (src, salt).
+
+    ``changes`` are later tables, each with all out-edges of the vertices that replaced theirs since.
+    """
 
     table: DataFrame
     degrees: DataFrame  # src, __deg (messages per send), __salts
     attributes: list[str]
     partitions: int
+    rows: int = 0
+    changes: list[PreparedEdges] = field(default_factory=list)
+
+    @property
+    def parts(self) -> list[PreparedEdges]:
+        return [self, *self.changes]
 
 
 def auto_partitions(spark: SparkSession, edge_rows: int) -> int:
@@ -181,15 +206,13 @@ class TableStore:
         self.prefix = f"vertexloom_{uuid.uuid4().hex[:12]}"
         self._paths: dict[str, str] = {}
 
-    def save(self, df: DataFrame, name: str, buckets: int, keys: Sequence[str]) -> DataFrame:
+    def save(self, df: DataFrame, name: str, buckets: int, keys: Sequence[str], sort: str | None = None) -> DataFrame:
         table = f"{self.prefix}_{name}"
         path = f"{self.root}/{name}"
-        (
-            df.write.format("parquet")
-            .bucketBy(buckets, *keys)
-            .option("path", path)
-            .saveAsTable(table)
-        )
+        writer = df.write.format("parquet").bucketBy(buckets, *keys)
+        if sort is not None:
+            writer = writer.sortBy(sort)
+        writer.option("path", path).saveAsTable(table)
         self._paths[table] = path
         return self.spark.table(table)
 
@@ -289,9 +312,9 @@ def prepare_edges(
     cols = ["src", SALT, "dst", *attributes, COPIES] + ([PAGE] if paged is not None else [])
     table = salted.select(*cols).repartition(num_partitions, "src", SALT)
     if store is not None:
-        table = store.save(table, name, num_partitions, ["src", SALT])
+        table = store.save(table, name, num_partitions, ["src", SALT], sort="src")
     collapsed.unpersist()
-    return PreparedEdges(table=table, degrees=degrees, attributes=attributes, partitions=num_partitions)
+    return PreparedEdges(table=table, degrees=degrees, attributes=attributes, partitions=num_partitions, rows=rows)
 
 
 def with_degrees(vertices: DataFrame, edges: PreparedEdges | None) -> DataFrame:
@@ -305,29 +328,89 @@ def with_degrees(vertices: DataFrame, edges: PreparedEdges | None) -> DataFrame:
     )
 
 
-def rewired_edges(state: DataFrame, edges: PreparedEdges, program: VertexProgram, step: int) -> DataFrame:
-    """All edges once the vertices that rewire in ``step`` have replaced theirs (lazy)."""
+def _per_salt(vertices: DataFrame) -> DataFrame:
+    """One row for each salt that a vertex's edges are split over."""
+    return vertices.withColumn(SEND_SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+
+
+def replaced_edges(state: DataFrame, edges: PreparedEdges, program: VertexProgram, step: int) -> DataFrame:
+    """The new out-edges of the vertices that replace theirs in ``step`` (lazy)."""
     columns = ["dst", *edges.attributes]
-    changing = state.where(program.rewires(step)).withColumn(SEND_SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
-    e = edges.table
-    same = (changing["id"] == e["src"]) & (changing[SEND_SALT] == e[SALT])
-    kind = T.ArrayType(T.StructType([e.schema[c] for c in columns]))
-    edge = F.when(F.col("id").isNull(), F.array(F.struct(*[e[c] for c in columns])).cast(kind)).otherwise(
-        program.new_edges(step).cast(kind)
+    changing = _per_salt(state.where(program.rewires(step)))
+    found = []
+    for number, part in enumerate(edges.parts):
+        e, own = part.table, changing.where(F.col(EDGE_TABLE) == number)
+        kind = T.ArrayType(T.StructType([e.schema[c] for c in columns]))
+        joined = own.hint("shuffle_hash").join(e, (own["id"] == e["src"]) & (own[SEND_SALT] == e[SALT]))
+        new = joined.select("src", F.explode(program.new_edges(step).cast(kind)).alias("edge"), COPIES)
+        found.append(new.select("src", "edge.*", COPIES))
+    return reduce(DataFrame.unionByName, found)
+
+
+def current_edges(state: DataFrame, edges: PreparedEdges, first: int = 0) -> DataFrame:
+    """The edges in use, without replaced ones, from table number ``first`` on: ``src, dst, <attributes>, __copies`` (lazy)."""
+    columns, found = ["src", "dst", *edges.attributes, COPIES], []
+    for number, part in enumerate(edges.parts):
+        if number < first:
+            continue
+        table = part.table
+        if number < len(edges.changes):
+            moved = state.where(F.col(EDGE_TABLE) > number).select(F.col("id").alias("src"))
+            stale = _per_salt(part.degrees.join(moved, "src")).select("src", F.col(SEND_SALT).alias(SALT))
+            table = table.join(stale, ["src", SALT], "left_anti")
+        found.append(table.select(*columns))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _moved(state: DataFrame, moves: Column, part: PreparedEdges, number: int) -> DataFrame:
+    """The state once the edges of the vertices that ``moves`` tells are those in ``part``, table ``number`` (lazy)."""
+    new = part.degrees.select(F.col("src").alias("id"), F.col(DEG).alias("__new_deg"), F.col(SALTS).alias("__new_salts"))
+    now = {DEG: F.coalesce("__new_deg", F.lit(0).cast("bigint")), SALTS: F.coalesce("__new_salts", F.lit(1)), EDGE_TABLE: F.lit(number)}
+    return state.withColumn("__moves", F.coalesce(moves, F.lit(False))).join(new, "id", "left").select(
+        *[F.when(F.col("__moves"), now[c]).otherwise(F.col(c)).alias(c) if c in now else F.col(c) for c in state.columns]
     )
-    return e.join(changing, same, "left").select("src", F.explode(edge).alias("edge"), COPIES).select("src", "edge.*", COPIES)
+
+
+def replace_edges(
+    state: DataFrame, edges: PreparedEdges, program: VertexProgram, step: int, prepare: Callable[[DataFrame, str], PreparedEdges]
+) -> tuple[DataFrame, PreparedEdges, int]:
+    """Store the edges that vertices replace in ``step``: the state that knows them (lazy), all edges, and how
+    many of the tables in ``edges.parts`` are still in use.
+
+    Only the new edges are written.  More than ``MAX_CHANGES`` such tables become one, and once they
+    hold more edges than the first table, all are merged.  ``prepare(edges, name)`` lays out and stores edges.
+    """
+    change = prepare(replaced_edges(state, edges, program, step), f"edges_{step}")
+    changes = [*edges.changes, change]
+    state = _moved(state, program.rewires(step), change, len(changes))
+    edges = replace(edges, changes=changes)
+    large = sum(part.rows for part in changes) > edges.rows
+    if not large and len(changes) <= MAX_CHANGES:
+        return state, edges, len(changes)
+    first = 0 if large else 1
+    merged = prepare(current_edges(state, edges, first), f"edges_{step}_merged")
+    state = _moved(state, F.col(EDGE_TABLE) >= first, merged, first)
+    return state, merged if large else replace(edges, changes=[merged]), first
+
+
+def _among(column: str, values: Sequence) -> Column:
+    """Whether the column is one of the values, in lists short enough to be looked up in the pages' statistics."""
+    values = sorted(values)
+    return reduce(or_, [F.col(column).isin(values[at : at + 10]) for at in range(0, len(values), 10)], F.lit(False))
 
 
 def send_messages(
-    state: DataFrame, edges: PreparedEdges | None, program: VertexProgram, step: int
+    state: DataFrame, edges: PreparedEdges | None, program: VertexProgram, step: int, only: Sequence | None = None
 ) -> DataFrame | None:
-    """Messages the given state sends in ``step``: ``dst, value, __copies`` (lazy)."""
+    """Messages the given state sends in ``step``: ``dst, value, __copies`` (lazy).
+
+    ``only`` are the ids of all vertices that send along edges, if they are few; other edges are not read.
+    """
     parts: list[DataFrame] = []
-    if program.send is not None and edges is not None:
-        senders = state.where(program.send(step)).withColumn(
-            SEND_SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
-        )
-        e = edges.table
+    for number, part in enumerate(edges.parts if program.send is not None and edges is not None else []):
+        sending = state.where(program.send(step))
+        senders = _per_salt(sending.where(F.col(EDGE_TABLE) == number) if edges.changes else sending)
+        e = part.table if only is None else part.table.where(_among("src", only))
         # Build the hash table from the senders (about one row per vertex) and
         # stream the much larger edge table through it, unsorted.
         joined = senders.hint("shuffle_hash").join(
@@ -415,6 +498,8 @@ def _stat_columns(program: VertexProgram, step: int) -> list[Column]:
         sent.cast("bigint").alias("messages_sent"),
         F.count_if(F.col("active")).cast("bigint").alias("active"),
     ]
+    if program.send is not None:
+        aggs.append(F.count_if(program.send(step) & (F.col(DEG) > 0)).alias(_SENDERS))
     if program.rewires is not None:
         aggs.append(F.count_if(program.rewires(step)).cast("bigint").alias("rewiring"))
     if program.stats is not None:
@@ -422,6 +507,13 @@ def _stat_columns(program: VertexProgram, step: int) -> list[Column]:
     return aggs
 
 
+def _skips_edges(edges: PreparedEdges | None) -> bool:
+    """Whether a step with few senders should look them up to read only their edges."""
+    if edges is None or sum(part.rows for part in edges.parts) <= QUICKLY_READ_EDGES:
+        return False
+    return isinstance(edges.table.schema["src"].dataType, (T.IntegralType, T.StringType))
+
+
 def run(
     vertices: DataFrame,
     edges: DataFrame | None,
@@ -495,10 +587,13 @@ def run(
     else:
         parts = min(default_partitions(spark), spark.sparkContext.defaultParallelism)
     with shuffle_partitions(spark, parts):
-        carry, edge_table = list(_INTERNAL), "edges"
+        carry, edge_tables = list(_INTERNAL), ["edges"]
         state = vertices
         if DEG not in state.columns:
             state = with_degrees(state, prepared)
+        if program.rewires is not None:
+            carry.append(EDGE_TABLE)
+            state = state.withColumn(EDGE_TABLE, F.lit(0))
         schema = state.schema
         state = state.repartition(parts, "id")
         superseded: list[str] = []
@@ -522,35 +617,37 @@ def run(
                 # Counted while the step is written: no second pass over the state.
                 observation = Observation(f"superstep_{step}")
                 new_state = new_state.observe(observation, *_stat_columns(program, step))
-            state = store.save(new_state, f"state_{step}", parts, ["id"])
+            state = stored = store.save(new_state, f"state_{step}", parts, ["id"])
             for table in superseded:
                 store.drop(table)
             current = f"state_{step}"
             superseded = [current]
             if after_step is not None:
                 after_step(step, state)
-            sent, rewiring = send_messages(state, prepared, program, step), False
+            only, rewiring = None, False
             if observation is not None:
                 stats = dict(observation.get)
+                if 0 < stats.pop(_SENDERS, 0) <= FEW_SENDERS and _skips_edges(prepared):
+                    only = [row["id"] for row in state.where(program.send(step) & (F.col(DEG) > 0)).select("id").collect()]
                 stats["step"] = step
                 stats["seconds"] = round(time.monotonic() - started, 3)
                 history.append(stats)
                 quiet = stats["messages_sent"] == 0 and stats["active"] == 0
                 rewiring = prepared is not None and stats.get("rewiring", 0) > 0
+            sent = send_messages(state, prepared, program, step, only)
             if rewiring:
-                # The old tables stay until the messages sent along them are delivered.
-                current = f"state_{step}_rewired"
-                superseded += [edge_table, f"{edge_table}_degrees", current]
-                edge_table = f"edges_{step}"
-                prepared = prepare_edges(
-                    rewired_edges(state, prepared, program, step),
-                    num_partitions=prepared.partitions,
-                    edge_chunk=edge_chunk,
-                    paged=paged,
-                    store=store,
-                    name=edge_table,
-                )
-                state = store.save(with_degrees(state.drop(*_INTERNAL), prepared), current, parts, ["id"])
+
+                def prepare(new: DataFrame, name: str) -> PreparedEdges:
+                    edge_tables.append(name)
+                    return prepare_edges(
+                        new, num_partitions=prepared.partitions, edge_chunk=edge_chunk, paged=paged, store=store, name=name
+                    )
+
+                state, prepared, merged_from = replace_edges(state, prepared, program, step, prepare)
+                # Merged tables stay until the messages sent along them are delivered.
+                for name in edge_tables[merged_from:-1]:
+                    superseded += [name, f"{name}_degrees"]
+                edge_tables = [*edge_tables[:merged_from], edge_tables[-1]]
             done = quiet if until_quiet else step >= last_step
             if done:
                 break
@@ -564,7 +661,7 @@ def run(
     if record is not None:
         mark(spark, store.root, FINISHED)
     if not keep_edges:
-        for table in {*superseded, edge_table, f"{edge_table}_degrees"} - {current}:
+        for table in {*superseded, *edge_tables, *[f"{name}_degrees" for name in edge_tables]} - {current}:
             store.drop(table)
     result_cols = ["id", *program.state, "active"]
     history_df = None
@@ -574,13 +671,13 @@ def run(
         ] + ["seconds"]
         history_df = spark.createDataFrame([tuple(h[k] for k in fields) for h in history], fields)
     return RunResult(
-        vertices=state.select(*result_cols),
+        vertices=stored.select(*result_cols),
         history=history_df,
         quiet=quiet,
         last_step=step,
         pending=sent if keep_edges else None,
-        state=state,
+        state=stored,
         store=store,
         first_step=first_step,
-        edges=prepared.table.select("src", "dst", *prepared.attributes, COPIES) if keep_edges and prepared is not None else None,
+        edges=current_edges(state, prepared) if keep_edges and prepared is not None else None,
     )
