@@ -113,24 +113,34 @@ class ByteNetwork:
         return chances / chances.sum(1, keepdims=True)
 
 
-def language_of(docs: DataFrame, learned_texts: int = LEARNED_TEXTS) -> Column:
-    """Learn from ``docs`` (text, lang); returns a struct (lang, score) for a column ``text``.
+def learned_windows(docs: DataFrame, learned_texts: int) -> DataFrame:
+    """One window of about ``learned_texts`` different texts of each language: ``lang, part``.
 
-    About ``learned_texts`` texts of each language are learned from, chosen by
-    a hash; rows with a null text or lang are skipped.  From each comes one
-    window at a place that the hash gives.  Null texts and texts without a letter are
-    ``und`` with score 0, and so are all texts if there is nothing to learn from.
+    A hash of the text chooses the texts and the place of the window.  However often a text is repeated, it
+    counts once.  Rows with a null text or lang are skipped.
     """
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    names = sorted(counts)
-    if not names:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    share = F.element_at(F.create_map(*[F.lit(x) for k in names for x in (k, learned_texts / counts[k])]), F.col("lang"))
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
+    if not counts:
+        return labelled.select("lang", F.col("text").alias("part"))
+    share = F.element_at(F.create_map(*[F.lit(x) for k in sorted(counts) for x in (k, learned_texts / counts[k])]), F.col("lang"))
     chance = unit_hash(F.col("text"), seed=21)
     start = 1 + F.floor(unit_hash(F.col("text"), seed=22) * F.greatest(F.length("text") - WINDOW, F.lit(0)))
-    sample = labelled.where(chance < share).select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("part"))
+    return labelled.where(chance < share).select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("part")).distinct()
+
+
+def language_of(docs: DataFrame, learned_texts: int = LEARNED_TEXTS) -> Column:
+    """Learn from ``docs`` (text, lang); returns a struct (lang, score) for a column ``text``.
+
+    It learns from the :func:`learned_windows` of about ``learned_texts`` texts of each language.
+    Null texts and texts without a letter are ``und`` with score 0, and so are all texts if
+    there is nothing to learn from.
+    """
+    sample = learned_windows(docs, learned_texts)
     rows = sample.orderBy("lang", "part").collect()
+    names = sorted({row["lang"] for row in rows})
+    if not names:
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     windows = np.zeros((len(rows), WINDOW), np.uint8)
     for i, row in enumerate(rows):
         part = row["part"].encode()[:WINDOW]
