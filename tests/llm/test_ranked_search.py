@@ -4,8 +4,10 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from vertexloom.llm import ranked_search
@@ -88,3 +90,11 @@ def test_registered_function(spark, small):
     found = ranked_search.document_ranked_search(spark, small)
     assert found.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
     assert sorted(map(tuple, found.collect())) == scored([(d.doc_id, d.text) for d in docs], [(i.item_id, i.text) for i in items])
+
+
+def test_blocks_are_not_all_read_at_once(spark):
+    # Made-up texts of numbers, each large enough for a block of its own.
+    docs = [(i, " ".join(map(str, range(i * 600_000, (i + 1) * 600_000)))) for i in range(4)]
+    index, _ = ranked_search.ranked_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    files = [pq.ParquetFile(urlparse(path).path).metadata for path in index.inputFiles()]
+    assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) <= 2

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vertexloom.llm.text_hashes import NO_LETTERS_OR_DIGITS, hashes_between, words_of
 from vertexloom.llm.word_tokens import by_size
-from vertexloom.session import read_table, stash
+from vertexloom.session import LARGE_ROWS, read_table, stash
 
 WINDOW = 10
 # Free places between the documents of a block, so that no phrase runs on from one into the next.
@@ -64,7 +64,7 @@ def positional_index(docs: DataFrame) -> DataFrame:
     Repeated rows are all indexed.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return stash(texts.mapInArrow(_indexed, INDEX_SCHEMA), "phrase-index")
+    return stash(texts.mapInArrow(_indexed, INDEX_SCHEMA), "phrase-index", **LARGE_ROWS)
 
 
 def phrase_places(terms: np.ndarray, counts: np.ndarray, places: np.ndarray, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from vertexloom.llm.text_hashes import NO_LETTERS_OR_DIGITS, U, hashes_between, words_of
 from vertexloom.llm.word_tokens import by_size
-from vertexloom.session import read_table, stash
+from vertexloom.session import LARGE_ROWS, batch_bytes, read_table, stash
 
 MOST_FOUND = 20
 BLOCK_BYTES = 1 << 22
+# What a task reads of the index at once.
+READ_BYTES = 1 << 24
 # Document ranges that are cut in half at once.
 BEAM = 64
 # Distinct terms of the queries that are answered in one pass over the index.
@@ -122,7 +124,8 @@ def ranked_index(docs: DataFrame) -> tuple[DataFrame, int]:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sizes = texts.select("text").mapInArrow(_sizes, "documents long, terms long")
     documents, terms = sizes.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("documents", "terms")]).first()
-    return stash(texts.mapInArrow(lambda batches: _indexed(batches, documents, terms), INDEX_SCHEMA), "ranked-index"), documents
+    blocks = texts.mapInArrow(lambda batches: _indexed(batches, documents, terms), INDEX_SCHEMA)
+    return stash(blocks, "ranked-index", **LARGE_ROWS), documents
 
 
 class Grid:
@@ -239,6 +242,7 @@ def ranked_search(index: DataFrame, documents: int, items: DataFrame, count: int
     """
     spark, found = index.sparkSession, None
 
+    @batch_bytes(spark, READ_BYTES)
     def search(group: list[tuple[int, Counter]]) -> DataFrame:
         terms = np.unique(np.array([t for _, own in group for t in own], np.uint64))
         known = spark.sparkContext.broadcast(terms)
@@ -258,7 +262,7 @@ def ranked_search(index: DataFrame, documents: int, items: DataFrame, count: int
         some = Window.partitionBy("query", F.floor(F.col("task") / RANKED_TOGETHER)).orderBy(*order)
         rows = rows.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= count)
         rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
-        return rows.where(F.col("rank") <= count).select("item_id", "rank", "doc_id", "score")
+        return stash(rows.where(F.col("rank") <= count).select("item_id", "rank", "doc_id", "score"), "ranked-documents")
 
     group: list[tuple[int, Counter]] = []
     waiting = 0

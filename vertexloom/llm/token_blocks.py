@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vertexloom.llm.word_tokens import TextEncoder, by_size, share_tokenizer
-from vertexloom.session import read_table, work_dir
+from vertexloom.session import LARGE_ROWS, read_table, work_dir
 
 BLOCK_IDS = 1 << 20
 SELECT_STEP = 256
@@ -132,7 +132,7 @@ def write_token_blocks(docs: DataFrame, path: str, shared: Broadcast, end_id: in
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    ordered.mapInArrow(lambda batches: _blocks(batches, shared, end_id), BLOCK_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(lambda batches: _blocks(batches, shared, end_id), BLOCK_SCHEMA).write.options(**LARGE_ROWS).parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
