@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexloom.llm.ranking import unit_hash
 from vertexloom.llm.text_hashes import text_bytes, word_hashes
-from vertexloom.session import read_table
-
-# Rows to learn from and pairs to draw of them.
-LABELLED_ROWS = 20_000
-PAIRS = 200_000
+from vertexloom.session import read_table, stash
+
+# Texts whose worth lies in one of so many steps of a unit are compared with others as a group.
+STEPS = 16
+# Learning ends once no weight changes by more.
+LEAST_STEP = 1e-3
+# The threshold's rank among n texts is right to n / RANKS_APART.
+RANKS_APART = 100_000
 # Scores from here on predict a good text.
 THRESHOLD = 0.3
 
@@ -51,58 +55,89 @@ def features(texts: pa.StringArray) -> np.ndarray:
     return found
 
 
-def learn_ranking(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 5) -> tuple[np.ndarray, float]:
+def _moments(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums of the products of any two features, for texts of one kind and nearly one worth."""
+    upper = np.triu_indices(len(weights) + 1)
+    for batch in batches:
+        rows = np.array(batch.column("features").to_pylist()).reshape(-1, len(weights))
+        step = np.floor(rows @ weights * STEPS).clip(-1 << 20, 1 << 20).astype(np.int64)
+        groups, own = np.unique(step * 2 + batch.column("quality").to_numpy(), return_inverse=True)
+        rows = np.column_stack([np.ones(len(rows)), rows])
+        sums = np.array([(rows[own == i].T @ rows[own == i])[upper] for i in range(len(groups))]).reshape(len(groups), -1)
+        yield pa.RecordBatch.from_arrays([pa.array(groups), *map(pa.array, sums.T)], names=["group", *[f"m{i}" for i in range(sums.shape[1])]])
+
+
+def learn_ranking(rows: DataFrame) -> tuple[np.ndarray, float]:
     """Weights of the features and the worth from which a text counts as good.
 
+    ``rows`` has features and quality (1 good, 0 bad) of every labelled text and is read many times.
     In the Bradley-Terry model the chance that text a beats text b is
     1 / (1 + exp(worth(b) - worth(a))).  With worth linear in the features, that is
-    logistic regression on feature differences, solved here by Newton's method.
+    logistic regression on feature differences, solved here by Newton's method over all pairs of a
+    good and a bad text.  Texts whose worth differs by less than 1 / ``STEPS`` enter as a group with
+    their mean worth, so a step takes one pass over the texts and not over their pairs.
     The threshold is the quantile of worth that cuts off as large a share as
     the labels call bad.
     """
-    if good.all() or not good.any():
-        return np.zeros(rows.shape[1]), -np.inf if good.all() else np.inf
-    draw = np.random.default_rng(seed)
-    difference = rows[draw.choice(np.flatnonzero(good), pairs)] - rows[draw.choice(np.flatnonzero(~good), pairs)]
-    weights, penalty = np.zeros(rows.shape[1]), 1e-4 * np.eye(rows.shape[1])
+    width = len(BYTE_CLASSES) + 4
+    weights, penalty = np.zeros(width), 1e-4 * np.eye(width)
+    upper = np.triu_indices(width + 1)
+    names = [f"m{i}" for i in range(len(upper[0]))]
+    schema = "group long, " + ", ".join(f"{name} double" for name in names)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ lost / pairs - penalty @ weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + penalty
-        step = np.linalg.solve(curve, gradient)
+        now = weights
+        found = rows.mapInArrow(lambda batches: _moments(batches, now), schema).groupBy("group").agg(*[F.sum(m).alias(m) for m in names])
+        found = found.orderBy("group").toArrow()
+        sums = np.zeros((found.num_rows, width + 1, width + 1))
+        sums[:, *upper] = np.column_stack([found.column(m).to_numpy() for m in names])
+        sums[:, upper[1], upper[0]] = sums[:, *upper]
+        is_good = found.column("group").to_numpy() % 2 == 1
+        (good, good_sums, good_squares), (bad, bad_sums, bad_squares) = (
+            (part[:, 0, 0], part[:, 0, 1:], part[:, 1:, 1:]) for part in (sums[is_good], sums[~is_good])
+        )
+        if not len(good) or not len(bad):
+            return np.zeros(width), np.inf if len(bad) else -np.inf
+        pairs = good.sum() * bad.sum()
+        worth, bad_worth = good_sums @ weights / good, bad_sums @ weights / bad
+        lost = 1 / (1 + np.exp(np.clip(worth[:, None] - bad_worth, -30, 30)))
+        gradient = ((lost @ bad) @ good_sums - (good @ lost) @ bad_sums) / pairs - penalty @ weights
+        bend = lost * (1 - lost)
+        across = good_sums.T @ bend @ bad_sums
+        curve = np.tensordot(bend @ bad, good_squares, 1) + np.tensordot(good @ bend, bad_squares, 1) - across - across.T
+        step = np.linalg.solve(curve / pairs + penalty, gradient)
         weights = weights + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < LEAST_STEP:
             break
-    return weights, float(np.quantile(rows @ weights, 1 - good.mean()))
+    worths = F.aggregate(
+        F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, weight: x * weight), F.lit(0.0), lambda total, x: total + x
+    )
+    # The rank after the last text that counts as bad.
+    share = float((bad.sum() + 0.5) / (good.sum() + bad.sum()))
+    least = rows.select(F.percentile_approx(worths, share, RANKS_APART)).first()[0]
+    return weights, least
 
 
-def quality_score(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Column:
-    """Learn from labelled documents; returns the score, from 0 to 1, of a column ``text``.
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """Learn from all labelled documents; returns the score, from 0 to 1, of a column ``text``.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1 good, 0 bad; rows with
-    null are skipped).  About ``labelled_rows`` of the labels, chosen by a hash of
-    doc_id, are learned from.  A score of ``THRESHOLD`` or more predicts a good
+    null are skipped).  A score of ``THRESHOLD`` or more predicts a good
     text.  Without labels of both kinds every text gets the one kind there is,
     good if there are none.
     """
     usable = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
-    share = labelled_rows / max(usable.count(), 1)
-    chosen = usable.where(unit_hash(F.col("doc_id"), seed=11) < share)
 
     def measured(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(features(batch.column("text")).tolist()), batch.column("quality").cast(pa.int32())],
-                names=["features", "quality"],
+                [batch.column("doc_id"), pa.array(features(batch.column("text")).tolist(), pa.list_(pa.float64()))], names=["doc_id", "features"]
             )
 
-    # Bounded by labelled_rows, which also bounds what the driver gets.
-    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
-    rows = joined.mapInArrow(measured, "features array<double>, quality int").toArrow()
-    good = rows.column("quality").to_numpy() == 1
-    width = len(BYTE_CLASSES) + 4
-    known = np.array(rows.column("features").to_pylist()).reshape(-1, width)
-    weights, least = learn_ranking(known, good)
+    # The texts are measured where they are; only their few features meet the labels.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text").mapInArrow(measured, f"doc_id {kind}, features array<double>")
+    rows = rows.join(usable, "doc_id").select("features", (F.col("quality") == 1).cast("long").alias("quality"))
+    weights, least = learn_ranking(stash(rows, "labelled-texts"))
     level = np.log(THRESHOLD / (1 - THRESHOLD))
 
     @F.arrow_udf("double")
