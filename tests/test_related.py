@@ -38,3 +38,14 @@ def test_related_articles_of_a_dump(spark, small):
     rows = articles.article_links(spark, small).collect()
     titles = {r.title for r in rows}
     assert sorted(map(tuple, found.collect())) == plain({(r.title, t) for r in rows for t in r.links if t in titles}, 10)
+
+
+def test_pairs_hold_numbers_in_the_order_of_titles(spark, small, monkeypatch):
+    seen, most_related = [], related.most_related
+    monkeypatch.setattr(related, "most_related", lambda links, k: seen.extend(links.dtypes) or most_related(links, k))
+    related.related_articles(spark, small)
+    assert seen == [("src", "bigint"), ("dst", "bigint")]
+    titles = [f"title {i * 7919 % 1000}" for i in range(1000)] + ["", "Été", "z"]
+    numbers = related.numbered(spark.createDataFrame([(t,) for t in titles], "id string").repartition(5)).collect()
+    assert [r.id for r in sorted(numbers, key=lambda r: r.number)] == sorted(titles)
+    assert len({r.number for r in numbers}) == len(titles)

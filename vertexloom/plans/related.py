@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vertexloom.plans import articles
-from vertexloom.session import stash
+from vertexloom.session import numbered, stash
 
 # Articles with more links than this are hubs: pairs of their links are never formed.
 MOST_LINKS = 128
@@ -76,6 +76,12 @@ def most_related(links: DataFrame, k: int = 10, most_links: int = MOST_LINKS) ->
 def related_articles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` articles most often linked together with each: ``title, position, related, both, score``."""
     graph = articles.link_graph_of(articles.dump_lines(spark, folder))
-    titles = graph.vertices.select(F.col("id").alias("dst"))
-    links = graph.edges.select("src", "dst").distinct().join(titles, "dst", "left_semi").select("src", "dst")
-    return most_related(links, k).withColumnRenamed("id", "title")
+    # Pairs are many, so they hold numbers; these stand in the order of the titles, which decides between equal scores.
+    numbers = numbered(graph.vertices)
+    links = graph.edges.select("src", "dst").distinct()
+    for end in ("dst", "src"):
+        links = links.join(numbers.select(F.col("id").alias(end), F.col("number").alias(f"{end}_number")), end).drop(end)
+    found = most_related(links.select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst")), k)
+    found = found.join(numbers.select(F.col("number").alias("id"), F.col("id").alias("title")), "id")
+    others = numbers.select(F.col("number").alias("related"), F.col("id").alias("related_title"))
+    return found.join(others, "related").select("title", "position", F.col("related_title").alias("related"), "both", "score")
