@@ -42,3 +42,15 @@ def test_import_changes_ranks(spark, odd):
     assert len(rows) == len(after)
     assert {r.title: r.after for r in rows} == pytest.approx(after, rel=1e-3)
     assert {r.title: r.before for r in rows if r.before is not None} == pytest.approx(before, rel=1e-3)
+
+
+def test_steps_send_numbers_and_nothing_to_missing_titles(spark, monkeypatch):
+    # Made up for the test.
+    line = "1\t{}\t2010-01-01T00:00:00Z\t<doc><link><target>{}</target></link></doc>\t".format
+    lines, imported = ([(line(*pair),) for pair in pairs] for pairs in ([("A", "B"), ("B", "gone")], [("C", "A")]))
+    seen, settled = [], settled_ranks.settled_ranks
+    monkeypatch.setattr(settled_ranks, "settled_ranks", lambda vertices, edges: seen.append(edges) or settled(vertices, edges))
+    rows = settled_ranks.rank_changes(spark.createDataFrame(lines, "line string"), spark.createDataFrame(imported, "line string")).collect()
+    assert {r.title: (r.before, r.after) for r in rows} == {"A": (1.0, 1.0), "B": (1.0, 1.0), "C": (None, 1.0)}
+    assert seen[0].dtypes == [("src", "bigint"), ("dst", "bigint")]
+    assert seen[0].where("dst is null").count() == 2

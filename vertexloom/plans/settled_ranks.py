@@ -9,7 +9,7 @@ from vertexloom.operators import superstep as ss
 from vertexloom.operators.combiners import sum_of
 from vertexloom.plans.articles import dump_lines, link_graph_of
 from vertexloom.plans.pagerank import DAMPING
-from vertexloom.session import read_table, stash
+from vertexloom.session import numbered, read_table, stash
 
 # Updates between two leaps ahead.
 LEAP_EVERY = 5
@@ -71,16 +71,21 @@ def rank_changes(lines: DataFrame, imported: DataFrame) -> DataFrame:
     article's links.  ``before`` is null for titles that only the import has.  Both graphs are
     ranked in one run, as parts without a link between them.
     """
+    graphs = [link_graph_of(lines), link_graph_of(lines.unionByName(imported))]
+    # Ids travel in every step, so they are numbers: below zero before the import, which takes no title away.
+    numbers = numbered(graphs[1].vertices)
     vertices, edges = [], []
-    for mark, dump in (("b", lines), ("a", lines.unionByName(imported))):
-        graph = link_graph_of(dump)
-        vertices.append(graph.vertices.select(F.concat(F.lit(mark), "id").alias("id")))
-        edges.append(graph.edges.select(F.concat(F.lit(mark), "src").alias("src"), F.concat(F.lit(mark), "dst").alias("dst")))
+    for graph, own in zip(graphs, (F.bitwise_not("number"), F.col("number"))):
+        ids = numbers.select(F.col("id").alias("title"), own.alias("id"))
+        articles = graph.articles.select("title", "links").join(ids, "title")
+        vertices.append(articles.select("id"))
+        # Links to no article lead to null: they count in the out-degree, and no vertex gets what they carry.
+        links = articles.select(F.col("id").alias("src"), F.explode("links").alias("title"))
+        edges.append(links.join(ids.withColumnRenamed("id", "dst"), "title", "left").select("src", "dst"))
     found = settled_ranks(vertices[0].unionByName(vertices[1]), edges[0].unionByName(edges[1]))
-    title = F.substring("id", 2, 2**31 - 1).alias("title")
-    before = found.where(F.col("id").startswith("b")).select(title, F.col("value").alias("before"))
-    after = found.where(F.col("id").startswith("a")).select(title, F.col("value").alias("after"))
-    return after.join(before, "title", "left").select("title", "before", "after")
+    before, after = (F.max(F.when(side, F.col("value"))).alias(name) for name, side in (("before", F.col("id") < 0), ("after", F.col("id") >= 0)))
+    changes = found.groupBy(F.greatest("id", F.bitwise_not("id")).alias("number")).agg(before, after)
+    return changes.join(numbers, "number").select(F.col("id").alias("title"), "before", "after")
 
 
 def import_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
