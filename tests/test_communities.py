@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 from models import article_links, components, read_lines
 
+from vertexloom.operators import communities
 from vertexloom.operators.communities import dense_communities
 from vertexloom.plans import structure
+from vertexloom.session import stash
 
 
 def modularity(pairs, community):
@@ -95,3 +97,23 @@ def test_communities_of_a_dump(spark, odd):
     sizes = Counter(community.values())
     assert all(r.articles == sizes[r.community] for r in rows)
     check(pairs, community)
+
+
+def test_rounds_move_numbers_once(spark, odd, monkeypatch):
+    """Links of a dump hold numbers, and in a round only what their ends tell is shuffled."""
+    kinds, rounds = [], []
+
+    def grouped(pairs):
+        kinds.extend(kind for _, kind in pairs.dtypes)
+        return dense_communities(pairs)
+
+    def explained(df, purpose, **options):
+        if purpose == "community-offers":
+            rounds.append(df._jdf.queryExecution().executedPlan().toString())
+        return stash(df, purpose, **options)
+
+    monkeypatch.setattr(structure, "dense_communities", grouped)
+    monkeypatch.setattr(communities, "stash", explained)
+    structure.article_communities(spark, odd)
+    assert kinds == ["bigint", "bigint"]
+    assert all("Bucketed: true" in plan for plan in rounds)

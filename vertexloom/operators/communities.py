@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vertexloom.operators.components import connected_components
-from vertexloom.session import stash
+from vertexloom.operators.superstep import TableStore, auto_partitions
+from vertexloom.session import shuffle_partitions, stash
 
 # Moving ends once this many rounds together add less than this share of the modularity reached.
 PATIENCE = 4
@@ -26,8 +27,10 @@ def _offers(edges: DataFrame, members: DataFrame, ends: float, turn: int) -> Dat
     """
     totals = members.groupBy("community").agg(F.sum("degree").alias("total"))
     placed = members.join(totals, "community")
-    near = edges.join(placed.select(F.col("id").alias("b"), F.col("community").alias("other"), F.col("total").alias("other_total")), "b")
-    near = near.groupBy(F.col("a").alias("id"), "other", "other_total").agg(F.sum("weight").alias("weight"))
+    beside = placed.select(F.col("id").alias("b"), F.col("community").alias("other"), F.col("total").alias("other_total"))
+    near = edges.join(beside.hint("shuffle_hash"), "b").select(F.col("a").alias("id"), "other", "other_total", "weight")
+    # Dealt by vertex before they are summed, they need not move again to be compared.
+    near = near.repartition("id").groupBy("id", "other", "other_total").agg(F.sum("weight").alias("weight"))
     joined = placed.join(near, "id", "left")
     own = F.col("other") == F.col("community")
     # What a vertex adds to a community that it is not in, in units of half the ends.
@@ -64,6 +67,25 @@ def _move(edges: DataFrame, vertices: DataFrame, ends: float) -> tuple[DataFrame
         turn += 1
 
 
+def _grouped(edges: DataFrame, ends: float, store: TableStore, parts: int) -> DataFrame:
+    """Move vertices, then communities as vertices, and so on until nothing is gained: ``id, community``."""
+    found, before, level = None, float("-inf"), 0
+    vertices = stash(edges.groupBy(F.col("a").alias("id")).agg(F.sum("weight").alias("degree")), "community-vertices")
+    while True:
+        edges = store.save(edges.repartition(parts, "b"), f"edges_{level}", parts, ["b"])
+        moved, reached = _move(edges, vertices, ends)
+        names = moved.select("id", "community")
+        found = names if found is None else found.withColumnRenamed("community", "c").join(names.withColumnRenamed("id", "c"), "c").select("id", "community")
+        found = stash(found, "communities")
+        if reached - before < LEAST_GAIN / PATIENCE * abs(reached):
+            return found
+        before, level = reached, level + 1
+        vertices = stash(moved.groupBy(F.col("community").alias("id")).agg(F.sum("degree").alias("degree")), "community-vertices")
+        for end in ("a", "b"):
+            edges = edges.join(names.select(F.col("id").alias(end), F.col("community").alias(f"{end}_in")), end)
+        edges = edges.where("a_in <> b_in").groupBy(F.col("a_in").alias("a"), F.col("b_in").alias("b")).agg(F.sum("weight").alias("weight"))
+
+
 def dense_communities(pairs: DataFrame) -> DataFrame:
     """The community of every vertex that has a neighbour: ``id, community``.
 
@@ -71,30 +93,18 @@ def dense_communities(pairs: DataFrame) -> DataFrame:
     chosen for high modularity: the share of pairs inside them, less the share that their degrees would give by
     chance.  Vertices move to the community beside them that raises it most; then communities become vertices, and
     so on until nothing is gained.  Communities that fell apart on the way are split at the end, which
-    never lowers the modularity.  No task sees more than one row for each edge of a vertex, summed before it
-    is sent.
+    never lowers the modularity.  No task sees more than one row for each edge of a vertex.  Edges are stored by
+    the end that tells its community, so in each of the many rounds they move once, to the end that chooses.
     """
     pairs = stash(pairs.select("a", "b"), "neighbour-pairs")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = stash(both.withColumn("weight", F.lit(1).cast("bigint")), "community-edges")
-    ends = float(edges.count())
+    ends = 2.0 * pairs.count()
     if not ends:
         return pairs.select(F.col("a").alias("id"), F.col("b").alias("community"))
-    vertices = edges.groupBy(F.col("a").alias("id")).agg(F.sum("weight").alias("degree"))
-    found, before = None, float("-inf")
-    while True:
-        moved, reached = _move(edges, vertices, ends)
-        names = moved.select("id", "community")
-        found = names if found is None else found.withColumnRenamed("community", "c").join(names.withColumnRenamed("id", "c"), "c").select("id", "community")
-        found = stash(found, "communities")
-        if reached - before < LEAST_GAIN / PATIENCE * abs(reached):
-            break
-        before = reached
-        vertices = stash(moved.groupBy(F.col("community").alias("id")).agg(F.sum("degree").alias("degree")), "community-vertices")
-        for end in ("a", "b"):
-            edges = edges.join(names.select(F.col("id").alias(end), F.col("community").alias(f"{end}_in")), end)
-        edges = edges.where("a_in <> b_in").groupBy(F.col("a_in").alias("a"), F.col("b_in").alias("b")).agg(F.sum("weight").alias("weight"))
-        edges = stash(edges, "community-edges")
+    store, parts = TableStore(pairs.sparkSession, "communities"), auto_partitions(pairs.sparkSession, int(ends))
+    with shuffle_partitions(pairs.sparkSession, parts):
+        found = _grouped(both.withColumn("weight", F.lit(1).cast("bigint")), ends, store, parts)
+    store.drop_all()
 
     inside = pairs
     for end in ("a", "b"):
