@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from models import read_rows
@@ -146,3 +147,15 @@ def test_links_of_no_weight_give_a_tree(spark):
     assert {r.node_id: (r.dist, r.via, r.path) for r in tree.collect()} == {
         10: (0, None, []), 20: (1, 10, [10]), 1: (1, 20, [10, 20]),
     }
+
+
+def test_only_nodes_with_mail_are_worked_on():
+    """A node without mail stays as it is, and its empty inbox is not read."""
+    frame = pd.DataFrame({
+        "id": [1, 2, 3], "dist": pd.array([5, None, None], "Int64"), "source": pd.array([9, None, None], "Int64"), "members": pd.array([4, 0, 0], "Int64"),
+        "inbox": [None, None, {"dist": 7, "source": 8, "members": 1}], "has_mail": [False, False, True],
+    })
+    got = programs.region_update(frame, 3)
+    assert [None if d is pd.NA else d for d in got["dist"]] == [5, None, 7]
+    assert list(got["members"]) == [4, 0, 1] and list(got["changed"]) == [False, False, True]
+    assert [[m["dst"] for m in told] for told in got["told"]] == [[], [], [8]]

@@ -60,17 +60,22 @@ REGION_COMBINER = PythonCombiner(
 
 def region_update(frame: pd.DataFrame, step: int) -> pd.DataFrame:
     """Move each node to the nearest start node it has heard of, and tell both start nodes."""
-    rows = []
-    for dist, source, members, mail in zip(*[frame[c].astype(object) for c in ("dist", "source", "members", "inbox")]):
-        old = (None, None) if dist is pd.NA else (dist, source)
+    # Columns of objects keep 64-bit values exact beside nulls.
+    dists, sources, members = (frame[c].astype(object).to_numpy(copy=True) for c in ("dist", "source", "members"))
+    changed, told, inbox = [False] * len(frame), [[]] * len(frame), frame["inbox"].to_numpy()
+    # Nodes without mail, most of them in most steps, stay as they are.
+    for i in frame["has_mail"].to_numpy(dtype=bool).nonzero()[0]:
+        mail, old = inbox[i], (None, None) if dists[i] is pd.NA else (dists[i], sources[i])
         new = _nearer(old, (mail["dist"], mail["source"]))
         moves = [(old[1], -1), (new[1], 1)] if new[1] != old[1] else []
-        told = [
+        told[i] = [
             {"dst": start, "value": {"dist": None, "source": None, "members": change}} for start, change in moves if start is not None
         ]
-        rows.append((*new, members + mail["members"], new != old, told, False))
-    # Columns of objects keep 64-bit values exact beside nulls.
-    return pd.DataFrame(rows, columns=["dist", "source", "members", "changed", "told", "active"], dtype=object)
+        dists[i], sources[i] = (pd.NA if value is None else value for value in new)
+        members[i] += mail["members"]
+        changed[i] = new != old
+    columns = {"dist": dists, "source": sources, "members": members, "changed": changed, "told": told, "active": False}
+    return pd.DataFrame(columns, index=frame.index)
 
 
 def region_program() -> PandasVertexProgram:
